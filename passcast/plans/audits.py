@@ -44,10 +44,16 @@ def report_clean(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
 
     Unlike staging, junk text here is an error that fails the job.
     """
-    a = tables["assessments"].withColumn("date", strict_double("date"))
-    s = tables["student_assessment"].withColumn("score", strict_double("score"))
-    i = tables["student_info"].withColumn("imd_band", sentinel_to_null("imd_band"))
-    return {"assessments": a, "student_assessment": s, "student_info": i}
+    out = {}
+    if "assessments" in tables:
+        out["assessments"] = tables["assessments"].withColumn("date", strict_double("date"))
+    if "student_assessment" in tables:
+        out["student_assessment"] = tables["student_assessment"].withColumn(
+            "score", strict_double("score"))
+    if "student_info" in tables:
+        out["student_info"] = tables["student_info"].withColumn(
+            "imd_band", sentinel_to_null("imd_band"))
+    return out
 
 
 def null_profile(tables: dict[str, DataFrame]) -> DataFrame:
