@@ -87,7 +87,7 @@ def engagement_rollup(stg_clicks: DataFrame) -> DataFrame:
         F.sum("sum_click").alias("total_clicks"),
         F.min("interaction_day").alias("first_interaction_day"),
         F.max("interaction_day").alias("last_interaction_day"))
-    return _with_key(agg)
+    return with_enrolment_key(agg)
 
 
 def engagement_rollup_approx(stg_clicks: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -102,10 +102,10 @@ def engagement_rollup_approx(stg_clicks: DataFrame, rsd: float = 0.01) -> DataFr
         F.sum("sum_click").alias("total_clicks"),
         F.min("interaction_day").alias("first_interaction_day"),
         F.max("interaction_day").alias("last_interaction_day"))
-    return _with_key(agg)
+    return with_enrolment_key(agg)
 
 
-def _with_key(agg: DataFrame) -> DataFrame:
+def with_enrolment_key(agg: DataFrame) -> DataFrame:
     return agg.select(
         *ENROLMENT_KEY, surrogate_key(*ENROLMENT_KEY).alias("student_presentation_id"),
         "n_distinct_materials_accessed", "n_active_days", "total_clicks",

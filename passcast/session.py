@@ -9,6 +9,7 @@ machine-local temporary folder.
 from __future__ import annotations
 
 import hashlib
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -37,16 +38,26 @@ def build_session(app_name: str = "passcast", master: str | None = None,
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder the cluster names in ``spark.checkpoint.dir``."""
+    """The shared folder the cluster names in ``spark.checkpoint.dir``.
+
+    Read from the session (Spark also makes it the checkpoint folder).  In
+    local mode, where one machine runs every task, a session without the
+    setting gets a scratch checkpoint folder on that machine.
+    """
+    sc = spark.sparkContext
     path = spark.conf.get(SHARED_DIR_CONF, None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
+    if path:
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(path)
+        return path.rstrip("/")
+    path = sc.getCheckpointDir()
+    if path:
+        return path.rstrip("/")
+    if not sc.master.startswith("local"):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(path)
-    return path.rstrip("/")
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="passcast-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def workspace(spark: SparkSession, base_dir: str, job: str) -> str:

@@ -12,17 +12,14 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
+    # Tests own their session, so they name the shared folder themselves.
     builder = (SparkSession.builder.master("local[8]").appName("passcast-tests")
+               .config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="passcast-test-"))
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.ui.enabled", "false")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.driver.memory", "8g"))
-    # Tests own their session, so they name the shared folder themselves.
     session = builder.getOrCreate()
-    if not session.conf.get("spark.checkpoint.dir", None):
-        ck = tempfile.mkdtemp(prefix="passcast-test-")
-        session.conf.set("spark.checkpoint.dir", ck)
-        session.sparkContext.setCheckpointDir(ck)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
