@@ -92,3 +92,18 @@ def test_quantiles_are_actual_values(spark, data_root):
     d = {r.feature: r for r in relevance.run_describe_features(spark, base).collect()}
     for f, r in q.items():
         assert d[f].min <= r.p25 <= r.median <= r.p75 <= d[f].max
+
+
+def test_quantile_ranks_within_one_percent(spark, data_root):
+    base = f"{data_root}/odd"
+    mart = relevance.marts.feature_table(spark, base)
+    q = {r.feature: r for r in relevance.feature_quantiles_approx(mart).collect()}
+    pdf = mart.select(*relevance.NUMERIC_FEATURES).toPandas()
+    for f, r in q.items():
+        col = np.sort(pdf[f].dropna().to_numpy(dtype=float))
+        n = len(col)
+        for value, p in [(r.p25, 0.25), (r.median, 0.5), (r.p75, 0.75)]:
+            lo, hi = np.searchsorted(col, value, "left"), np.searchsorted(col, value, "right")
+            assert lo < hi  # an actual value
+            target = p * n
+            assert lo - 0.01 * n <= target <= hi + 0.01 * n

@@ -38,3 +38,22 @@ def test_matches_reference_sql(spark, data_root, name, folder):
     fn, sql = CASES[name]
     cols, rows = duck_rows(base, sql)
     assert_same_rows(fn(spark, base), rows, cols)
+
+
+def test_approximate_rollup_within_bounds(spark, data_root):
+    from pyspark.sql import functions as F
+    base = f"{data_root}/odd"
+    key = ["code_module", "code_presentation", "id_student"]
+    e = intermediate.run_engagement_rollup(spark, base).alias("e")
+    a = intermediate.run_engagement_rollup_approx(spark, base).alias("a")
+    j = e.join(a, [e[k].eqNullSafe(a[k]) for k in key])
+    assert j.count() == e.count() == a.count()
+    for c in ["n_distinct_materials_accessed", "n_active_days"]:
+        ex, ap = F.col(f"e.{c}"), F.col(f"a.{c}")
+        tight = F.when(ex <= 20, ap == ex).otherwise(F.abs(ap - ex) <= 0.05 * ex)
+        loose = F.abs(ap - ex) <= 0.15 * ex
+        r = j.agg(F.count(F.lit(1)).alias("n"), F.count_if(~tight).alias("t"),
+                  F.count_if(~loose).alias("l"), F.count_if((ex == 0) != (ap == 0)).alias("z")).first()
+        assert r.t <= 0.01 * r.n and r.l == 0 and r.z == 0
+    same = ["total_clicks", "first_interaction_day", "last_interaction_day"]
+    assert j.where(" OR ".join(f"NOT (e.{c} <=> a.{c})" for c in same)).count() == 0

@@ -144,3 +144,28 @@ def test_leaf_limit_is_respected():
         est = candidates.classifier("boosted_leaves", {"n_estimators": 50, "num_leaves": leaves,
                                                        "learning_rate": 0.1}, 100)
         assert 2 ** est.getMaxDepth() <= leaves
+
+
+def test_missing_model_is_a_clear_error(spark):
+    import tempfile
+
+    from passcast.modeling.registry import ModelNotFoundError, load_model
+    empty = tempfile.mkdtemp(prefix="passcast-nomodel-")
+    with pytest.raises(ModelNotFoundError, match=empty):
+        load_model(spark, empty)
+    with pytest.raises(ModelNotFoundError, match="version=missing"):
+        load_model(spark, f"{empty}/version=missing")
+
+
+def test_saved_model_predicts_the_same_after_reload(spark, data_root):
+    import tempfile
+
+    from passcast.modeling.registry import load_model, save_model
+    frame = training.training_frame(marts.feature_table(spark, f"{data_root}/sf0.001"))
+    model = training.fit("forest", {"n_estimators": 20, "max_depth": 4}, frame)
+    root = tempfile.mkdtemp(prefix="passcast-model-")
+    path = save_model(spark, model, root)
+    again = load_model(spark, root)
+    a = [r.prediction for r in model.transform(frame).collect()]
+    b = [r.prediction for r in again.transform(frame).collect()]
+    assert a == b and path.startswith(root)
