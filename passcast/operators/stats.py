@@ -140,5 +140,17 @@ def normalize_abs(scores: DataFrame, col: str, out: str) -> DataFrame:
     return scores.withColumn(out, F.when(hi > lo, (a - lo) / (hi - lo)))
 
 
+def rank_features(scores: DataFrame, by: str, ascending: bool = False,
+                  name: str = "feature") -> DataFrame:
+    """Adds ``rank`` (1, 2, ...) by ``by``; ties by feature name, NULL scores last.
+
+    For per-feature tables (a handful of rows), so a global window is fine.
+    """
+    from pyspark.sql import Window
+    key = F.col(by).asc_nulls_last() if ascending else F.col(by).desc_nulls_last()
+    return scores.withColumn("rank", F.row_number().over(
+        Window.partitionBy().orderBy(key, F.col(name).asc())).cast("int"))
+
+
 def union_all(parts: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from passcast import storage
@@ -99,10 +99,9 @@ def combined_ranking(pearson: DataFrame, spearman: DataFrame, mutual: DataFrame,
         t = stats.normalize_abs(t, s, f"_n_{s}")
     norms = [F.col(f"_n_{s}") for s in ["pearson", "spearman", "mutual_info", "forest_importance"]]
     t = t.withColumn("combined_score", sum(norms) / 4.0)
-    order = Window.partitionBy().orderBy(F.col("combined_score").desc_nulls_last(),
-                                         F.col("feature").asc())
-    return t.select("feature", "pearson", "spearman", "mutual_info", "forest_importance",
-                    "combined_score", F.row_number().over(order).cast("int").alias("rank"))
+    return stats.rank_features(t, "combined_score").select(
+        "feature", "pearson", "spearman", "mutual_info", "forest_importance", "combined_score",
+        "rank")
 
 
 def feature_quantiles_approx(mart: DataFrame, accuracy: int = 10_000) -> DataFrame:

@@ -38,6 +38,11 @@ def submissions_enriched(submissions: DataFrame, assessments: DataFrame) -> Data
         late_flag(F.col("s.date_submitted"), F.col("a.date")).alias("is_late"))
 
 
+def scored_submissions(df: DataFrame) -> DataFrame:
+    """Submissions that carry a score."""
+    return df.where(F.col("score").isNotNull())
+
+
 def report_rollup(enriched: DataFrame) -> DataFrame:
     """Per enrolment: scored submissions, unrounded means, late and banked counts."""
     keyed = enriched.where(F.col("code_module").isNotNull()

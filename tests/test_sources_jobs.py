@@ -148,3 +148,31 @@ def test_streaming_refresh_survives_restarts(spark, data_root):
     assert storage.current_version(spark, f"{ws}/tables/int_student_vle_agg") == before
     features = storage.read_current(spark, f"{ws}/tables/student_success_features")
     assert multiset(features) == multiset(marts.feature_table(spark, base))
+
+
+def test_live_folder_listing_feeds_the_watcher(spark):
+    import os
+    import time as _time
+    land, ws = scratch(), scratch()
+    for name in ["courses.csv", "notes.txt", "EXPORT.CSV"]:
+        with open(os.path.join(land, name), "w") as fh:
+            fh.write("a,b\n1,2\n")
+    from passcast.sources.listings import list_folder
+    first = changed_sources(spark, list_folder(spark, land), f"{ws}/s", f"{ws}/o1").collect()
+    assert [(r.trigger_file, r.n_csv_files) for r in first] == [("courses.csv", 1)]
+    assert changed_sources(spark, list_folder(spark, land), f"{ws}/s", f"{ws}/o2").collect() == []
+    _time.sleep(1.1)
+    with open(os.path.join(land, "vle.csv"), "w") as fh:
+        fh.write("a,b\n1,2\n")
+    later = changed_sources(spark, list_folder(spark, land), f"{ws}/s", f"{ws}/o3").collect()
+    assert [(r.trigger_file, r.n_csv_files) for r in later] == [("vle.csv", 2)]
+
+
+def test_materialized_layers_are_queryable(spark, data_root):
+    from passcast.plans import jobs
+    base = f"{data_root}/sf0.001"
+    raw = {n: read_table(spark, base, n) for n in RAW_TABLES}
+    paths = jobs.materialize_layers(spark, raw, scratch())
+    n = spark.sql("SELECT count(*) FROM student_success_features").first()[0]
+    assert n == spark.read.parquet(paths["student_success_features"]).count()
+    assert spark.sql("SELECT count(*) FROM int_student_vle_agg").first()[0] > 0
