@@ -23,17 +23,23 @@ COPY_CHUNK = 100_000
 def number_copies(df: DataFrame, out: str = "_copy") -> DataFrame:
     """Each row once per copy, with a copy number 0..c-1 among identical rows.
 
-    Identical rows are counted with a (partially aggregated) group-by, then
-    re-expanded in chunks of at most ``COPY_CHUNK`` copies, so even a row
-    repeated millions of times is spread over many tasks.
+    Identical rows are counted with a (partially aggregated) group-by and
+    re-expanded.  A row repeated more than ``COPY_CHUNK`` times is first cut
+    into chunks that are spread over tasks, so even a row holding a third of
+    the table is expanded in parallel.
     """
     cols = df.columns
     counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_c"))
-    chunks = counted.select(*cols, "_c", F.explode(
-        F.sequence(F.lit(0), F.floor((F.col("_c") - 1) / COPY_CHUNK))).alias("_chunk"))
+    small = counted.where(F.col("_c") <= COPY_CHUNK).select(
+        *cols, F.explode(F.sequence(F.lit(0), F.col("_c") - 1)).alias(out))
+    chunks = counted.where(F.col("_c") > COPY_CHUNK).select(
+        *cols, "_c",
+        F.explode(F.sequence(F.lit(0), F.floor((F.col("_c") - 1) / COPY_CHUNK))).alias("_chunk"))
+    chunks = chunks.repartition(F.col("_chunk"), *cols)
     start = F.col("_chunk") * COPY_CHUNK
     end = F.least(F.col("_c"), start + COPY_CHUNK) - 1
-    return chunks.select(*cols, F.explode(F.sequence(start, end)).alias(out))
+    large = chunks.select(*cols, F.explode(F.sequence(start, end)).alias(out))
+    return small.unionByName(large)
 
 
 def seeded_hash(cols: list[str], seed: int, copy_col: str = "_copy"):

@@ -169,3 +169,15 @@ def test_saved_model_predicts_the_same_after_reload(spark, data_root):
     a = [r.prediction for r in model.transform(frame).collect()]
     b = [r.prediction for r in again.transform(frame).collect()]
     assert a == b and path.startswith(root)
+
+
+def test_copy_numbers_for_a_hot_row(spark, monkeypatch):
+    from passcast.operators import split
+    monkeypatch.setattr(split, "COPY_CHUNK", 7)
+    rows = [("hot", 1)] * 30 + [("cold", 2)] * 3 + [("one", 3)]
+    out = split.number_copies(spark.createDataFrame(rows, "k string, v int")).collect()
+    got = {}
+    for r in out:
+        got.setdefault(r.k, []).append(r._copy)
+    assert sorted(got["hot"]) == list(range(30))
+    assert sorted(got["cold"]) == [0, 1, 2] and got["one"] == [0]
