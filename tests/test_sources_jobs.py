@@ -49,6 +49,7 @@ def test_ingest_csv_sources_with_one_missing(spark, data_root):
 
 
 def test_source_metadata_prefers_readable_latest_time(spark):
+    # Made-up load records, including an unreadable and a missing time.
     rows = [("a", "2024-01-01T10:00:00", "success", 5, None, "x"),
             ("a", "2024-01-02T10:00:00.5", "success", 6, None, "y"),
             ("a", "2024-01-03T10:00:00", "failed", 0, "boom", "z"),
@@ -154,6 +155,7 @@ def test_live_folder_listing_feeds_the_watcher(spark):
     import os
     import time as _time
     land, ws = scratch(), scratch()
+    # Made-up landing files: only the lower-case '.csv' ones count.
     for name in ["courses.csv", "notes.txt", "EXPORT.CSV"]:
         with open(os.path.join(land, name), "w") as fh:
             fh.write("a,b\n1,2\n")

@@ -54,6 +54,7 @@ def test_folds_are_balanced(frame):
 
 
 def test_impute_mean_uses_training_rows_only(spark):
+    # Made-up rows: the test row's values must not reach the means.
     rows = [("t1", 1.0, None, None, None, None, None, 0.0, "train"),
             ("t2", 3.0, 2.0, 2.0, 2.0, 2.0, 2.0, 1.0, "train"),
             ("s1", None, 100.0, 100.0, 100.0, 100.0, 100.0, 1.0, "test")]
@@ -117,6 +118,7 @@ def test_classification_report_matches_brute_force(spark):
 
 
 def test_zero_divisors_give_zero(spark):
+    # Made-up labels with no member of class 0.
     df = spark.createDataFrame([(1, 1), (1, 1)], "y int, p int")
     got = {r.row_label: r for r in metrics.classification_report(df, "y", "p").collect()}
     assert (got["0"].precision, got["0"].recall, got["0"].f1, got["0"].support) == (0.0, 0.0, 0.0, 0)
