@@ -249,3 +249,5 @@ SELECT student_presentation_id, weighted_avg_score, avg_score,
 FROM student_success_features, m""")
 DISTINCT_LABELS_SQL = with_mart("""
 SELECT label_pass, count(*) AS n_rows FROM student_success_features GROUP BY label_pass""")
+MART_PREVIEW_SQL = with_mart("""
+SELECT * FROM student_success_features ORDER BY student_presentation_id ASC NULLS LAST LIMIT 5""")

@@ -324,3 +324,10 @@ def run_train_and_select_model(spark, base_dir):
     report = spark.read.parquet(f"{run.run_dir}/test_report")
     return report.where(F.col("row_label").isin("0", "1")).select(
         F.col("row_label").cast("int").alias("label"), "precision", "recall", "f1", "support")
+
+
+# Reference SQL (DuckDB) for the training rows.
+TRAINING_FRAME_SQL = marts.with_mart(
+    "SELECT student_presentation_id, "
+    + ", ".join(f"CAST({f} AS DOUBLE) AS {f}" for f in MODEL_FEATURES)
+    + ", CAST(label_pass AS DOUBLE) AS label FROM student_success_features WHERE label_pass IS NOT NULL")
