@@ -101,16 +101,14 @@ def feature_table(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stored_feature_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The feature table built once and written; later reads start from the file.
+    """The feature table built from the current raw tables, written, and read back.
 
-    Jobs that run several passes over the table (report, training) use this,
-    so the clickstream is aggregated once and the lineage stays short.
+    Jobs that make several passes over the table (report, training) start
+    from the written copy, so the clickstream is aggregated once per job and
+    the lineage of every later stage is short.
     """
     root = workspace(spark, base_dir, "marts/student_success_features")
-    path = storage.current_version(spark, root)
-    if path is None:
-        path = storage.write_and_publish(spark, feature_table(spark, base_dir), root)
-    return spark.read.parquet(path)
+    return spark.read.parquet(storage.write_and_publish(spark, feature_table(spark, base_dir), root))
 
 
 def run_dim_courses(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -122,8 +120,7 @@ def run_dim_courses(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_student_success_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """Build and write the student success feature table."""
-    root = workspace(spark, base_dir, "marts/student_success_features")
-    return spark.read.parquet(storage.write_and_publish(spark, feature_table(spark, base_dir), root))
+    return stored_feature_table(spark, base_dir)
 
 
 # Columns the documents add next to the feature table (kept out of it so the
@@ -158,6 +155,26 @@ def impute_weighted_score(mart: DataFrame) -> DataFrame:
         a.isNotNull().cast("int").alias("has_scored_assessment"))
 
 
+def course_run_outcomes(mart: DataFrame) -> DataFrame:
+    """Per course run: enrolments, outcome counts, pass rate and mean engagement.
+
+    One grouped aggregate (partial, then final) over the feature table; a
+    course run holding a large share of enrolments is pre-aggregated in
+    every task before the shuffle.
+    """
+    lab = F.col("label_pass")
+    return mart.groupBy("code_module", "code_presentation").agg(
+        F.count(F.lit(1)).alias("n_enrolments"),
+        F.count_if(lab == 1).alias("n_pass"),
+        F.count_if(lab == 0).alias("n_fail"),
+        F.count_if(F.col("final_result") == "Withdrawn").alias("n_withdrawn"),
+        F.count_if(lab.isNull()).alias("n_unknown_outcome"),
+        F.avg(lab.cast("double")).alias("pass_rate"),
+        F.avg(F.col("total_clicks").cast("double")).alias("mean_total_clicks"),
+        F.avg(F.col("n_active_days").cast("double")).alias("mean_active_days"),
+        F.avg("avg_score").alias("mean_avg_score"))
+
+
 def preview(df: DataFrame, order_by: str, n: int = 5) -> DataFrame:
     """First ``n`` rows by ``order_by`` ascending, NULLs last (a top-k, not a sort)."""
     return df.orderBy(F.col(order_by).asc_nulls_last()).limit(n)
@@ -182,6 +199,11 @@ def run_impute_weighted_score(spark, base_dir):
     return impute_weighted_score(feature_table(spark, base_dir))
 
 
+def run_course_run_outcomes(spark, base_dir):
+    """Outcome and engagement summary per course run."""
+    return course_run_outcomes(feature_table(spark, base_dir))
+
+
 def run_mart_preview(spark, base_dir):
     """First five feature rows in key order."""
     return preview(feature_table(spark, base_dir), "student_presentation_id", 5)
@@ -251,3 +273,14 @@ DISTINCT_LABELS_SQL = with_mart("""
 SELECT label_pass, count(*) AS n_rows FROM student_success_features GROUP BY label_pass""")
 MART_PREVIEW_SQL = with_mart("""
 SELECT * FROM student_success_features ORDER BY student_presentation_id ASC NULLS LAST LIMIT 5""")
+COURSE_RUN_OUTCOMES_SQL = with_mart("""
+SELECT code_module, code_presentation, count(*) AS n_enrolments,
+       count(*) FILTER (WHERE label_pass = 1) AS n_pass,
+       count(*) FILTER (WHERE label_pass = 0) AS n_fail,
+       count(*) FILTER (WHERE final_result = 'Withdrawn') AS n_withdrawn,
+       count(*) FILTER (WHERE label_pass IS NULL) AS n_unknown_outcome,
+       avg(CAST(label_pass AS DOUBLE)) AS pass_rate,
+       avg(CAST(total_clicks AS DOUBLE)) AS mean_total_clicks,
+       avg(CAST(n_active_days AS DOUBLE)) AS mean_active_days,
+       avg(avg_score) AS mean_avg_score
+FROM student_success_features GROUP BY code_module, code_presentation""")

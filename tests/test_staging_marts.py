@@ -28,6 +28,8 @@ CASES = {
     "has_scored_assessment": (marts.run_has_scored_assessment, marts.HAS_SCORED_ASSESSMENT_SQL),
     "impute_weighted_score": (marts.run_impute_weighted_score, marts.IMPUTE_WEIGHTED_SCORE_SQL),
     "distinct_labels": (marts.run_distinct_labels, marts.DISTINCT_LABELS_SQL),
+    "mart_preview": (marts.run_mart_preview, marts.MART_PREVIEW_SQL),
+    "course_run_outcomes": (marts.run_course_run_outcomes, marts.COURSE_RUN_OUTCOMES_SQL),
 }
 
 
