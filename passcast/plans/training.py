@@ -114,12 +114,19 @@ def _cost(family: str, params: dict) -> float:
     return per_tree * params.get("n_estimators", 1) * depth / 10.0
 
 
+def search_parallelism(spark: SparkSession) -> int:
+    """Concurrent fits: one per available core, between 4 and 16."""
+    return max(4, min(16, spark.sparkContext.defaultParallelism))
+
+
 def model_search(folded: DataFrame, n_trials: int = 20, seed: int = SEED,
-                 parallelism: int = 8, k: int = 3) -> list[tuple]:
+                 parallelism: int | None = None, k: int = 3) -> list[tuple]:
     """(trial, family, params_json, cv_accuracy) for each seeded draw.
 
     Every (trial, fold) fit is an independent task of one pool, longest first.
     """
+    if parallelism is None:
+        parallelism = search_parallelism(folded.sparkSession)
     trials = candidates.draw_trials(n_trials, seed)
     sizes = {r["fold"]: r["count"] for r in folded.groupBy("fold").count().collect()}
     tasks = sorted(((t, fam, p, f) for t, fam, p in trials for f in range(1, k + 1)),
@@ -167,7 +174,7 @@ def _log_records(spark: SparkSession, run_id: str, trials: list[tuple], best: tu
 
 
 def train_and_select(spark: SparkSession, mart: DataFrame, root: str, n_trials: int = 20,
-                     seed: int = SEED, parallelism: int = 8) -> TrainingRun:
+                     seed: int = SEED, parallelism: int | None = None) -> TrainingRun:
     """The whole training job; every result is written under ``root``."""
     run_id = f"run-{storage.new_version_id()}"
     run_dir = f"{root}/runs/{run_id}"
