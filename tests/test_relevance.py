@@ -107,3 +107,19 @@ def test_quantile_ranks_within_one_percent(spark, data_root):
             assert lo < hi  # an actual value
             target = p * n
             assert lo - 0.01 * n <= target <= hi + 0.01 * n
+
+
+def test_constant_columns_do_not_raise(spark):
+    from passcast.operators import stats
+    # Made-up rows: feature "c" is constant, "x" varies, and "y" is a constant label.
+    rows = [(float(i), 5.0, i % 2, 1) for i in range(20)]
+    df = spark.createDataFrame(rows, "x double, c double, label int, y int")
+    p = {r.feature: r.pearson for r in stats.pearson_with(df, ["x", "c"], "label").collect()}
+    s = {r.feature: r.spearman for r in stats.spearman_with_binary(df, ["x", "c"], "label").collect()}
+    assert p["c"] is None and s["c"] is None and p["x"] is not None and s["x"] is not None
+    flat = {r.feature: r.pearson for r in stats.pearson_with(df, ["x"], "y").collect()}
+    assert flat["x"] is None
+    z = stats.standardize(df, ["x", "c"], ["label"]).collect()
+    assert all(r.c == 0.0 for r in z)
+    d = {r.feature: r for r in stats.describe(df, ["c"]).collect()}
+    assert d["c"].skewness is None and d["c"].kurtosis is None and d["c"].std == 0.0
