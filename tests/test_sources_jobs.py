@@ -178,3 +178,16 @@ def test_materialized_layers_are_queryable(spark, data_root):
     n = spark.sql("SELECT count(*) FROM student_success_features").first()[0]
     assert n == spark.read.parquet(paths["student_success_features"]).count()
     assert spark.sql("SELECT count(*) FROM int_student_vle_agg").first()[0] > 0
+
+
+def test_csv_source_null_tokens_and_quotes(spark):
+    import os
+    src = scratch()
+    # Made-up course file: a quoted code with a comma, an 'NA' length, a '?' kept as text.
+    with open(os.path.join(src, "courses.csv"), "w") as fh:
+        fh.write(' Code_Module ,CODE_PRESENTATION,module_presentation_length\n'
+                 '"A,A",2013J,268\nBBB,2014B,NA\n?,2014J,\n')
+    df = ingest.read_source(spark, f"{src}/courses.csv", "courses", "csv", null_tokens=("NA",))
+    assert df.schema == RAW_SCHEMAS["courses"]
+    assert sorted(df.collect(), key=str) == sorted(
+        [("A,A", "2013J", 268), ("BBB", "2014B", None), ("?", "2014J", None)], key=str)
