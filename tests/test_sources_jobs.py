@@ -191,3 +191,34 @@ def test_csv_source_null_tokens_and_quotes(spark):
     assert df.schema == RAW_SCHEMAS["courses"]
     assert sorted(df.collect(), key=str) == sorted(
         [("A,A", "2013J", 268), ("BBB", "2014B", None), ("?", "2014J", None)], key=str)
+
+
+def test_analysis_report_writes_every_step(spark, data_root):
+    import glob
+    import os
+
+    from passcast.plans import relevance
+    out = scratch()
+    ranking = relevance.analysis_report(spark, f"{data_root}/sf0.001", out).collect()
+    assert sorted(r["rank"] for r in ranking) == list(range(1, 11))
+    runs = glob.glob(f"{out}/run=*")
+    assert len(runs) == 1
+    steps = {os.path.basename(p) for p in glob.glob(f"{runs[0]}/*")}
+    assert steps == {"table_shapes", "sentinel_audit", "duplicate_rows", "orphan_rows",
+                     "null_profile", "report_features", "reconcile_builds",
+                     "describe_features", "combined_ranking"}
+
+
+def test_full_refresh_marks_failed_checks(spark, data_root):
+    from passcast.plans import jobs
+    from passcast.sources.tables import table_path
+    base = f"{data_root}/odd"
+    root = scratch()
+    result = jobs.full_refresh(spark, {n: table_path(base, n) for n in RAW_TABLES}, root,
+                               fmt="parquet")
+    assert result.status == "failed" and not result.failed_loads
+    assert "stg_student_info.final_result.not_null" in result.failed_checks
+    assert spark.read.parquet(result.features_path).count() == \
+        marts.feature_table(spark, base).count()
+    assert ingest.read_log(spark, f"{root}/ingestion_log").count() == 7
+    assert storage.read_current(spark, f"{root}/source_metadata").count() == 7
