@@ -2,8 +2,8 @@
 
 Jobs that write tables (raw loads, marts, models, logs, stream state) write
 under the cluster's shared folder named by ``spark.checkpoint.dir``.  The
-library reads that setting from the session and never falls back to a
-machine-local temporary folder.
+library reads that setting from the session.  Only a session that runs on one
+machine may leave it unset; it then gets a scratch folder.
 """
 
 from __future__ import annotations
@@ -37,6 +37,11 @@ def build_session(app_name: str = "passcast", master: str | None = None,
     return builder.getOrCreate()
 
 
+def runs_on_one_machine(master: str) -> bool:
+    """Whether every task runs in this process: ``local``, ``local[8]``, but not ``local-cluster[..]``."""
+    return master == "local" or master.startswith("local[")
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
@@ -53,7 +58,7 @@ def shared_dir(spark: SparkSession) -> str:
     path = sc.getCheckpointDir()
     if path:
         return path.rstrip("/")
-    if not sc.master.startswith("local"):
+    if not runs_on_one_machine(sc.master):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
     sc.setCheckpointDir(tempfile.mkdtemp(prefix="passcast-"))
