@@ -20,7 +20,11 @@ FIRST, FACTOR, LONGEST = 64, 16, 1 << 20
 
 
 def normalized(text):
-    return F.translate(F.coalesce(text, F.lit("")), WHITE_SPACE, "")
+    """The text without white space; a missing text is empty."""
+    text = F.coalesce(text, F.lit(""))
+    for character in WHITE_SPACE:
+        text = F.replace(text, F.lit(character), F.lit(""))
+    return text
 
 
 def exact_copies(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
@@ -35,7 +39,7 @@ def exact_copies(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") ->
     body = F.col(f"document.{text}")
     rows = packed(docs).select(
         "document", F.octet_length(normalized(body)).alias("size"),
-        F.substring(F.encode(normalized(body), "UTF-8"), 1, FIRST).alias("head"))
+        F.substring(normalized(body).cast("binary"), 1, FIRST).alias("head"))
     met = rows.groupBy("size", "head").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
     met = checkpointed(met)
     alone = rows.join(met, ["size", "head"], "left_anti").select(
@@ -69,7 +73,7 @@ def _split(shared: DataFrame, body) -> DataFrame:
     done = open_rows.where(F.col("size") <= FIRST).select("row_id", "group")
     open_rows = open_rows.where(F.col("size") > FIRST)
     start, width = FIRST, FIRST * FACTOR
-    texts = shared.select("row_id", F.encode(normalized(body), "UTF-8").alias("bytes"))
+    texts = shared.select("row_id", normalized(body).cast("binary").alias("bytes"))
     while not open_rows.isEmpty():
         parts = open_rows.join(texts, "row_id").select(
             "row_id", "group", "size", F.substring("bytes", start + 1, width).alias("part"))
@@ -86,7 +90,7 @@ def _split(shared: DataFrame, body) -> DataFrame:
 
 def exact_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     """For every document: which one of its equal texts stays, and the digest of its text."""
-    docs = documents(spark, folder).select("doc_id", "text")
-    return exact_copies(docs).select(
-        "document.doc_id", "keep_id", "group_size", "kept",
-        F.sha2(F.encode(normalized(F.col("document.text")), "UTF-8"), 256).alias("text_sha256"))
+    # The digest is made while a text is read, so that texts need not move for it.
+    docs = documents(spark, folder).select(
+        "doc_id", "text", F.sha2(normalized(F.col("text")).cast("binary"), 256).alias("text_sha256"))
+    return exact_copies(docs).select("document.doc_id", "keep_id", "group_size", "kept", "document.text_sha256")
