@@ -1,20 +1,21 @@
 """Dealing documents into shards of equal size that keep linked documents together.
 
 Balanced label propagation: in every round the members of a link look at the
-shards of their neighbours and move to the most common one that has room.
+shards of their neighbours and move to the most common ones that have room.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from passcast.llm.rows import checkpointed, documents, ranked
 
 SHARDS = 24
 
-#: Rounds at most, the share of rows whose moves end them, and room beyond a shard's size while rows still move.
-ROUNDS, FEW, SLACK = 12, 0.001, 0.05
+#: Rounds at most, the share of rows whose moves end them, and the share of rows that
+#: must be free to give way; with fewer unlinked rows, shards may overflow while rows move.
+ROUNDS, FEW, SLACK = 6, 0.001, 0.05
 
 
 def balanced_shards(rows: DataFrame, link: str = "link", shards: int = SHARDS) -> DataFrame:
@@ -30,21 +31,26 @@ def balanced_shards(rows: DataFrame, link: str = "link", shards: int = SHARDS) -
     size = [total // shards + (s < total % shards) for s in range(shards)]
     numbers = lambda values: F.array(*[F.lit(int(v)) for v in values])
     linked = all_rows.where(F.col(link).isNotNull()).groupBy(link).count().where("count > 1").select(link)
-    state = ranked(all_rows.join(linked, link).select("_id", link, "_all"), "_all").select(
-        "_id", link, (F.col("rank") % shards).cast("int").alias("shard"))
-    state = checkpointed(state)
+    members = ranked(all_rows.join(linked, link).select("_id", link), link, "place")
+    state = checkpointed(members.withColumn("shard", F.pmod(F.col("_id") + F.shiftright("_id", 33), F.lit(shards)).cast("int")))
+    slack = max(0.0, SLACK - 1 + state.count() / max(1, total))
+    popular = Window.partitionBy(link).orderBy(F.desc("count"), F.xxhash64(link, "shard"))
     for _ in range(ROUNDS):
         votes = checkpointed(state.groupBy(link, "shard").count())
         loads = dict(votes.groupBy("shard").agg(F.sum("count")).collect())
-        room = [int(n * (1 + SLACK)) - loads.get(s, 0) for s, n in enumerate(size)]
-        best = votes.where(F.get(numbers(room), F.col("shard")) > 0).groupBy(link).agg(F.max_by(
-            "shard", F.struct("count", F.xxhash64(link, "shard"))).alias("to"))
-        wish = ranked(state.join(best, link).where("shard <> to"), "to")
-        moved = checkpointed(wish.where(F.col("rank") < F.get(numbers(room), F.col("to"))).select("_id", "to"))
+        room = [max(0, int(n * (1 + slack)) - loads.get(s, 0)) for s, n in enumerate(size)]
+        # Neighbours that stay in a shard take no new room there.
+        votes = votes.withColumn("free", F.get(numbers(room), F.col("shard")) + F.col("count"))
+        wanted = votes.select(F.col(link).alias("_link"), F.col("shard").alias("to"),
+                              F.sum("free").over(popular).alias("until"), "free")
+        wish = state.join(wanted, (F.col(link) == F.col("_link")) & (F.col("place") < F.col("until"))
+                          & (F.col("place") >= F.col("until") - F.col("free"))).where("shard <> to")
+        moved = checkpointed(ranked(wish.select("_id", "to"), "to")
+                             .where(F.col("rank") < F.get(numbers(room), F.col("to"))).select("_id", "to"))
         if moved.count() <= total * FEW:
             break
         state = checkpointed(state.join(moved, "_id", "left").select(
-            "_id", link, F.coalesce("to", "shard").alias("shard")))
+            "_id", link, "place", F.coalesce("to", "shard").alias("shard")))
     settled = checkpointed(ranked(state, "shard").where(F.col("rank") < F.get(numbers(size), F.col("shard")))
                            .select("_id", "shard"))
     loads = dict(settled.groupBy("shard").count().collect())

@@ -12,7 +12,7 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from passcast.llm.rows import documents
+from passcast.llm.rows import checkpointed, documents
 
 #: The split pattern that belongs to the vocabulary.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -66,7 +66,7 @@ def length_histogram(lengths: DataFrame) -> DataFrame:
     token per longer document for each step beyond it.  An empty table gives
     no rows.
     """
-    counts = lengths.groupBy("length").agg(F.count(F.lit(1)).alias("documents"))
+    counts = checkpointed(lengths.groupBy("length").agg(F.count(F.lit(1)).alias("documents")))
     counts = counts.withColumn("tokens", F.col("length") * F.col("documents")).withColumn(
         "bucket", F.floor(F.col("length") / BUCKET))
     longer = Window.orderBy(F.desc("bucket")).rowsBetween(Window.unboundedPreceding, -1)
