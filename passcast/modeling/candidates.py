@@ -1,6 +1,6 @@
 """Candidate classifier families and the seeded parameter search space.
 
-Every candidate is an MLlib ``Pipeline``: mean imputation learned on the rows
+Every candidate is a Spark ML ``Pipeline``: mean imputation learned on the rows
 it is fitted on, feature assembly, then the classifier.  Saving the pipeline
 model therefore saves the imputation with it.
 
@@ -10,9 +10,9 @@ model therefore saves the imputation with it.
   off gives the same objective.
 * ``forest``: random forest, square-root feature sampling per split.
 * ``boosted_depth``: gradient-boosted trees limited by depth.
-* ``boosted_leaves``: gradient-boosted trees limited by leaves; MLlib grows
-  trees level by level, so the depth is floor(log2(leaves)), which never
-  exceeds the leaf limit.
+* ``boosted_leaves``: gradient-boosted trees limited by leaves.
+
+Boosted trees are fitted by ``passcast.modeling.boosting``, the others by MLlib.
 """
 
 from __future__ import annotations
@@ -22,12 +22,14 @@ import math
 import random
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import (GBTClassifier, LogisticRegression,
-                                        RandomForestClassifier)
+from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import Imputer, VectorAssembler
 
+from passcast.modeling.boosting import BoostedTrees
+
 MODEL_FEATURES = ["n_assessments_submitted", "n_active_days", "total_clicks",
                   "weighted_avg_score", "avg_score", "n_late_submissions"]
+ROW_KEY = "student_presentation_id"
 FAMILIES = ["logistic", "forest", "boosted_depth", "boosted_leaves"]
 SEED = 42
 
@@ -47,23 +49,23 @@ DEFAULTS = {
 }
 
 
-def classifier(family: str, params: dict, n_rows: int, seed: int = SEED):
-    """The MLlib estimator of one family; ``n_rows`` is the fitting size (logistic only)."""
+def classifier(family: str, params: dict, n_rows: int, seed: int = SEED, label: str = "label"):
+    """The estimator of one family; ``n_rows`` is the fitting size (logistic only)."""
     if family == "logistic":
         return LogisticRegression(maxIter=1000, regParam=1.0 / (n_rows * float(params["C"])),
-                                  elasticNetParam=0.0, standardization=False, tol=1e-10)
+                                  elasticNetParam=0.0, standardization=False, tol=1e-10, labelCol=label)
     if family == "forest":
         return RandomForestClassifier(numTrees=int(params["n_estimators"]),
                                       maxDepth=int(params["max_depth"]),
-                                      featureSubsetStrategy="sqrt", seed=seed)
+                                      featureSubsetStrategy="sqrt", seed=seed, labelCol=label)
     if family == "boosted_depth":
-        return GBTClassifier(maxIter=int(params["n_estimators"]),
-                             maxDepth=int(params["max_depth"]),
-                             stepSize=float(params["learning_rate"]), seed=seed)
+        depth = int(params["max_depth"])
+        return BoostedTrees(int(params["n_estimators"]), float(params["learning_rate"]),
+                            depth, 2 ** depth, ROW_KEY, label)
     if family == "boosted_leaves":
-        depth = max(1, int(math.floor(math.log2(int(params["num_leaves"])))))
-        return GBTClassifier(maxIter=int(params["n_estimators"]), maxDepth=depth,
-                             stepSize=float(params["learning_rate"]), seed=seed)
+        leaves = int(params["num_leaves"])
+        return BoostedTrees(int(params["n_estimators"]), float(params["learning_rate"]),
+                            leaves - 1, leaves, ROW_KEY, label)
     raise ValueError(f"unknown model family: {family}")
 
 
@@ -73,7 +75,7 @@ def pipeline(family: str, params: dict, n_rows: int, features=MODEL_FEATURES,
     return Pipeline(stages=[
         Imputer(strategy="mean", inputCols=list(features), outputCols=imputed),
         VectorAssembler(inputCols=imputed, outputCol="features"),
-        classifier(family, params, n_rows, seed).setFeaturesCol("features").setLabelCol(label),
+        classifier(family, params, n_rows, seed, label),
     ])
 
 

@@ -19,6 +19,7 @@ from passcast.operators import stats
 from passcast.operators.mutual_info import mutual_information
 from passcast.plans import audits, marts, report
 from passcast.plans.staging import ENROLMENT_KEY
+from passcast.plans.training import sized
 from passcast.session import workspace
 from passcast.sources.schemas import RAW_TABLES
 from passcast.sources.tables import read_table
@@ -81,7 +82,8 @@ def logistic_baseline(standardized: DataFrame, c: float = 1.0) -> DataFrame:
 def forest_importance(imputed: DataFrame, trees: int = 300, depth: int = 6,
                       seed: int = 42) -> DataFrame:
     """Mean decrease in Gini impurity per feature, normalised to sum to 1."""
-    data = _assembled(imputed).select("features", "label")
+    rows = imputed.select(*NUMERIC_FEATURES, "label_pass").checkpoint()
+    data = _assembled(sized(rows, rows.count()).checkpoint()).select("features", "label")
     model = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=seed,
                                    featureSubsetStrategy="sqrt").fit(data)
     imp = model.featureImportances.toArray().tolist()

@@ -61,8 +61,11 @@ def impute_mean(split: DataFrame, features=MODEL_FEATURES) -> DataFrame:
 
 
 def fit(family: str, params: dict, rows: DataFrame, n_rows: int | None = None) -> PipelineModel:
-    n = n_rows if n_rows is not None else rows.count()
-    return candidates.pipeline(family, params, n).fit(rows)
+    """A fitted candidate; ``n_rows`` is given for rows that are placed by ``sized`` already."""
+    if n_rows is None:
+        n_rows = rows.count()
+        rows = sized(rows, n_rows).checkpoint()
+    return candidates.pipeline(family, params, n_rows).fit(rows)
 
 
 def accuracy_of(model: PipelineModel, rows: DataFrame) -> float:
@@ -74,13 +77,14 @@ ROWS_PER_PARTITION = 100_000
 
 
 def sized(df: DataFrame, n_rows: int) -> DataFrame:
-    """One partition per ``ROWS_PER_PARTITION`` rows.
+    """One partition per ``ROWS_PER_PARTITION`` rows, in an order that only the rows decide.
 
     Model fitting runs many small jobs per iteration; on a small training set
     extra partitions only add scheduling, on a large one this keeps tasks
-    to a bounded size.
+    to a bounded size.  Forests draw their samples by partition and place, so
+    a fixed placement makes them repeatable.
     """
-    return df.repartition(max(1, -(-n_rows // ROWS_PER_PARTITION)))
+    return df.repartition(max(1, -(-n_rows // ROWS_PER_PARTITION)), *df.columns).sortWithinPartitions(*df.columns)
 
 
 def add_folds(train_rows: DataFrame, k: int = 3, seed: int = SEED) -> DataFrame:
@@ -110,8 +114,7 @@ def _cost(family: str, params: dict) -> float:
     if family == "logistic":
         return 1.0
     depth = params.get("max_depth") or max(1, int(params.get("num_leaves", 2)).bit_length() - 1)
-    per_tree = 1.0 if family == "forest" else 4.0
-    return per_tree * params.get("n_estimators", 1) * depth / 10.0
+    return params.get("n_estimators", 1) * depth / 10.0
 
 
 def search_parallelism(spark: SparkSession) -> int:
@@ -178,7 +181,8 @@ def train_and_select(spark: SparkSession, mart: DataFrame, root: str, n_trials:
     """The whole training job; every result is written under ``root``."""
     run_id = f"run-{storage.new_version_id()}"
     run_dir = f"{root}/runs/{run_id}"
-    split = split_frame(training_frame(mart), 0.2, seed).checkpoint()
+    frame = training_frame(mart).checkpoint()
+    split = split_frame(frame, 0.2, seed)
     split.write.parquet(f"{run_dir}/split")
     split = spark.read.parquet(f"{run_dir}/split")
     train = split.where(F.col("split") == "train").select(*FRAME_COLUMNS)
@@ -197,9 +201,9 @@ def train_and_select(spark: SparkSession, mart: DataFrame, root: str, n_trials:
     report_rows = spark.read.parquet(f"{run_dir}/test_report").collect()
     test_accuracy = next(r["f1"] for r in report_rows if r["row_label"] == "accuracy")
     spark.createDataFrame(
-        [(best[0], best[1], best[2], best[3], float(test_accuracy), model_path)],
+        [(best[0], best[1], best[2], best[3], float(test_accuracy), model_path, frame_digest(frame))],
         "trial int, model_type string, params string, cv_accuracy double, "
-        "test_accuracy double, model_path string").coalesce(1).write.parquet(f"{run_dir}/refit")
+        "test_accuracy double, model_path string, frame_digest string").coalesce(1).write.parquet(f"{run_dir}/refit")
 
     _log_records(spark, run_id, trials, best, test_accuracy, report_rows).coalesce(1) \
         .write.mode("append").parquet(f"{root}/experiment_log")
@@ -211,13 +215,20 @@ def training_root(spark: SparkSession, base_dir: str) -> str:
     return workspace(spark, base_dir, "training")
 
 
+def frame_digest(frame: DataFrame) -> str:
+    """A digest of the training rows that does not depend on their order."""
+    return "{}-{}".format(*frame.agg(
+        F.count(F.lit(1)), F.sum(F.xxhash64(*FRAME_COLUMNS).cast("decimal(38,0)"))).first())
+
+
 def latest_run(spark: SparkSession, base_dir: str) -> TrainingRun:
-    """The latest published training run over ``base_dir``; trains one if there is none."""
+    """The latest published run over the current tables; trains one if there is none or rows have changed."""
     root = training_root(spark, base_dir)
     run_dir = storage.current_version(spark, f"{root}/runs")
-    if run_dir is None:
-        return train_and_select(spark, marts.stored_feature_table(spark, base_dir), root)
-    refit = spark.read.parquet(f"{run_dir}/refit").first()
+    mart = marts.stored_feature_table(spark, base_dir)
+    refit = spark.read.parquet(f"{run_dir}/refit").first() if run_dir else None
+    if refit is None or refit["frame_digest"] != frame_digest(training_frame(mart)):
+        return train_and_select(spark, mart, root)
     return TrainingRun(run_dir.rstrip("/").split("/")[-1], run_dir, refit["model_path"])
 
 
@@ -266,7 +277,7 @@ def _train_accuracy(spark, base_dir, family: str, params: dict) -> DataFrame:
     train = _split_rows(spark, base_dir).where(F.col("split") == "train").select(*FRAME_COLUMNS)
     filled = impute_mean(train.withColumn("split", F.lit("train"))).select(*FRAME_COLUMNS)
     n = filled.count()
-    acc = accuracy_of(fit(family, params, filled, n), filled)
+    acc = accuracy_of(fit(family, params, filled), filled)
     return spark.createDataFrame([(n, float(acc))], "n_rows bigint, accuracy double")
 
 
@@ -299,7 +310,7 @@ def run_model_search(spark, base_dir):
 
 def run_refit_best(spark, base_dir):
     """The best trial refitted on the training split, with its held-out accuracy."""
-    return spark.read.parquet(f"{latest_run(spark, base_dir).run_dir}/refit").drop("model_path")
+    return spark.read.parquet(f"{latest_run(spark, base_dir).run_dir}/refit").drop("model_path", "frame_digest")
 
 
 def run_experiment_log(spark, base_dir):

@@ -1,10 +1,11 @@
 import math
+from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from passcast.modeling import candidates
+from passcast.modeling import boosting, candidates
 from passcast.operators import metrics
 from passcast.operators.split import stratified_folds, stratified_split
 from passcast.plans import marts, training
@@ -141,11 +142,58 @@ def test_search_draws_are_seeded_and_in_range():
             assert 20 <= p["num_leaves"] <= 150 and 0.001 <= p["learning_rate"] <= 0.3
 
 
-def test_leaf_limit_is_respected():
-    for leaves in (20, 31, 64, 150):
-        est = candidates.classifier("boosted_leaves", {"n_estimators": 50, "num_leaves": leaves,
-                                                       "learning_rate": 0.1}, 100)
-        assert 2 ** est.getMaxDepth() <= leaves
+def _made_up_rows(n=3000):
+    # Made-up features; the label follows the first two with some noise.
+    rng = np.random.default_rng(3)
+    x = np.column_stack([rng.integers(0, 12, n), rng.exponential(40, n), rng.normal(size=n)]).astype(float)
+    return x, ((x[:, 0] > 5) ^ (x[:, 1] > 60) ^ (rng.random(n) < 0.05)).astype(float)
+
+
+@pytest.mark.parametrize("depth,leaves", [(3, 8), (19, 20), (30, 31)])
+def test_boosted_trees_keep_their_limits_and_learn(depth, leaves):
+    x, y = _made_up_rows()
+    trees = boosting.fit_trees(x, y, 30, 0.2, depth, leaves)
+    ends = [*trees["roots"][1:], len(trees["left"])]
+    for root, end in zip(trees["roots"], ends, strict=True):
+        assert sum(trees["left"][i] == i for i in range(root, end)) <= leaves
+    new_x, new_y = _made_up_rows(5000)
+    right = ((boosting.tree_probability(trees, new_x) > 0.5) == new_y).mean()
+    assert right > 0.9 > max(new_y.mean(), 1 - new_y.mean())
+
+
+def test_boosted_trees_do_not_depend_on_row_order():
+    x, y = _made_up_rows(500)
+    order = np.random.default_rng(1).permutation(len(y))
+    assert boosting.fit_trees(x, y, 10, 0.1, 4, 16) == boosting.fit_trees(x[order], y[order], 10, 0.1, 4, 16)
+
+
+def test_boosted_trees_of_one_label_or_equal_rows_are_single_leaves():
+    trees = boosting.fit_trees(np.zeros((4, 2)), np.ones(4), 3, 0.1, 4, 16)
+    assert len(trees["left"]) == 3 and (boosting.tree_probability(trees, np.zeros((1, 2))) > 0.99).all()
+
+
+@pytest.mark.parametrize("family", ["forest", "boosted_leaves"])
+def test_fits_are_repeatable_under_another_partitioning(spark, data_root, family):
+    frame = training.training_frame(marts.feature_table(spark, f"{data_root}/sf0.001")).checkpoint()
+    params = {"n_estimators": 15, "max_depth": 5, "num_leaves": 20, "learning_rate": 0.1}
+    scores = []
+    for rows in (frame, frame.repartition(5)):
+        scored = training.fit(family, params, rows).transform(frame)
+        scores.append({r[0]: tuple(r[1]) for r in scored.select(training.ID, "probability").collect()})
+    assert scores[0] == scores[1]
+
+
+def test_changed_tables_are_trained_on_again(spark, data_root, tmp_path, monkeypatch):
+    monkeypatch.setattr(candidates, "draw_trials", lambda *_: [(0, "logistic", {"C": 1.0})])
+    for table in Path(f"{data_root}/sf0.001").iterdir():
+        if table.name != "student_info.parquet":
+            (tmp_path / table.name).symlink_to(table)
+    enrolments = spark.read.parquet(f"{data_root}/sf0.001/student_info.parquet").checkpoint()
+    enrolments.write.parquet(f"{tmp_path}/student_info.parquet")
+    first = training.latest_run(spark, str(tmp_path)).run_id
+    assert training.latest_run(spark, str(tmp_path)).run_id == first
+    enrolments.limit(80).write.mode("overwrite").parquet(f"{tmp_path}/student_info.parquet")
+    assert training.latest_run(spark, str(tmp_path)).run_id != first
 
 
 def test_missing_model_is_a_clear_error(spark):
