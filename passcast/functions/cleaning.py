@@ -33,11 +33,16 @@ def lenient_int(c) -> Column:
     return F.trim(_col(c).cast("string")).try_cast("decimal(38,0)").try_cast("int")
 
 
+def number(text: Column) -> Column:
+    """Decimal notation as a double, anything else NULL; a bare cast also takes '3d' and '0x1p3'."""
+    return F.when(text.rlike(r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$"), text.try_cast("double"))
+
+
 def strict_double(c, token: str = PLACEHOLDER) -> Column:
     """'?' becomes NULL, any other text must be a number: junk fails the job."""
     cleaned = sentinel_to_null(c, token)
     return F.when(cleaned.isNull(), F.lit(None).cast("double")).otherwise(
-        F.coalesce(cleaned.try_cast("double"),
+        F.coalesce(number(cleaned),
                    F.raise_error(F.concat(F.lit("not a number: '"), cleaned, F.lit("'")))
                    .cast("double")))
 

@@ -166,8 +166,8 @@ def course_run_outcomes(mart: DataFrame) -> DataFrame:
     return mart.groupBy("code_module", "code_presentation").agg(
         F.count(F.lit(1)).alias("n_enrolments"),
         F.count_if(lab == 1).alias("n_pass"),
-        F.count_if(lab == 0).alias("n_fail"),
-        F.count_if(F.col("final_result") == "Withdrawn").alias("n_withdrawn"),
+        F.count_if((lab == 0) & (F.col("final_result") != "Withdrawn")).alias("n_fail"),
+        F.count_if((lab == 0) & (F.col("final_result") == "Withdrawn")).alias("n_withdrawn"),
         F.count_if(lab.isNull()).alias("n_unknown_outcome"),
         F.avg(lab.cast("double")).alias("pass_rate"),
         F.avg(F.col("total_clicks").cast("double")).alias("mean_total_clicks"),
@@ -276,8 +276,8 @@ SELECT * FROM student_success_features ORDER BY student_presentation_id ASC NULL
 COURSE_RUN_OUTCOMES_SQL = with_mart("""
 SELECT code_module, code_presentation, count(*) AS n_enrolments,
        count(*) FILTER (WHERE label_pass = 1) AS n_pass,
-       count(*) FILTER (WHERE label_pass = 0) AS n_fail,
-       count(*) FILTER (WHERE final_result = 'Withdrawn') AS n_withdrawn,
+       count(*) FILTER (WHERE label_pass = 0 AND final_result <> 'Withdrawn') AS n_fail,
+       count(*) FILTER (WHERE label_pass = 0 AND final_result = 'Withdrawn') AS n_withdrawn,
        count(*) FILTER (WHERE label_pass IS NULL) AS n_unknown_outcome,
        avg(CAST(label_pass AS DOUBLE)) AS pass_rate,
        avg(CAST(total_clicks AS DOUBLE)) AS mean_total_clicks,

@@ -58,3 +58,32 @@ def test_verdicts(spark):
     df = spark.createDataFrame([(1,), (0,), (None,), (7,)], "p int")
     got = [r.v for r in df.select(scoring.verdict("p").alias("v")).collect()]
     assert got == ["Admis", "Risque d'échec", "null", "7"]
+
+
+def test_text_after_the_object_and_odd_numbers_are_invalid(spark):
+    # Made-up payloads.
+    record = '{"n_assessments_submitted": %s, "n_active_days": 1, "total_clicks": 1, "n_late_submissions": 0, "weighted_avg_score": 50, "avg_score": 50}'
+    good = '{"students": [' + record % '"3"' + "]}"
+    payloads = [good, good + " x", good + good, good + "," + good, good.replace('"3"', '"3d"'), good.replace('"3"', '"0x1p3"')]
+    df = spark.createDataFrame(list(enumerate(payloads)), "request_id long, payload string").selectExpr(
+        "request_id", "timestamp'2024-01-01' as received_at", "payload")
+    found = {r.request_id: (r.position, r.valid) for r in scoring.validate_requests(scoring.parse_requests(df)).collect()}
+    assert found == {0: (0, True), 1: (None, False), 2: (None, False), 3: (None, False), 4: (0, False), 5: (0, False)}
+
+
+def test_only_decimal_notation_is_a_number(spark):
+    from passcast.functions.cleaning import number
+    texts = ["78", " 78.5 ", "-.5", "1e2", "78d", "0x1p3", "NaN", "", None]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert [r[0] for r in df.select(number(df.t)).collect()] == [78, 78.5, -0.5, 100, None, None, None, None, None]
+
+
+def test_outcome_counts_add_up(spark):
+    from passcast.plans import marts
+    # Made-up enrolments of one course run.
+    rows = [("Pass", 1), ("Fail", 0), ("Withdrawn", 0), ("Withdrawn", 0), ("Deferred", None), (None, None)]
+    df = spark.createDataFrame([("A", "2020B", r, p, 1, 1, 1.0) for r, p in rows],
+                               "code_module string, code_presentation string, final_result string, label_pass int, "
+                               "total_clicks long, n_active_days long, avg_score double")
+    r = marts.course_run_outcomes(df).first()
+    assert (r.n_enrolments, r.n_pass, r.n_fail, r.n_withdrawn, r.n_unknown_outcome) == (6, 1, 1, 2, 2)

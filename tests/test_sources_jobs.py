@@ -222,3 +222,29 @@ def test_full_refresh_marks_failed_checks(spark, data_root):
         marts.feature_table(spark, base).count()
     assert ingest.read_log(spark, f"{root}/ingestion_log").count() == 7
     assert storage.read_current(spark, f"{root}/source_metadata").count() == 7
+
+
+def test_a_failed_load_is_recorded_and_builds_nothing(spark, data_root):
+    from passcast.plans import jobs
+    from passcast.sources.tables import table_path
+    root = scratch()
+    sources = {n: table_path(f"{data_root}/sf0.001", n) for n in RAW_TABLES}
+    for missing, status in ((True, "failed"), (False, None), (True, "failed")):
+        used = sources | ({"vle": f"{root}/missing.parquet"} if missing else {})
+        result = jobs.full_refresh(spark, used, root, fmt="parquet")
+        assert status is None or (result.status, result.failed_loads, result.features_path) == (status, ["vle"], "")
+    runs = spark.read.json(f"{root}/build_runs")
+    assert runs.where("status = 'failed' and failed_loads = '[\"vle\"]'").count() == 2 and runs.count() == 3
+
+
+def test_click_stream_reads_a_file_and_a_folder_alike(spark, data_root, tmp_path):
+    from pathlib import Path
+
+    from passcast.streaming import refresh
+    folder = f"{data_root}/sf0.001"
+    for table in Path(folder).iterdir():
+        if table.name != "student_vle.parquet":
+            (tmp_path / table.name).symlink_to(table)
+    spark.read.parquet(f"{folder}/student_vle.parquet").repartition(3).write.parquet(f"{tmp_path}/student_vle.parquet")
+    one, parts = (sorted(map(str, refresh.run_refresh_on_arrival(spark, d).collect())) for d in (folder, str(tmp_path)))
+    assert one == parts and one
