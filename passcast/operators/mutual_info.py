@@ -11,7 +11,7 @@ estimate becomes 0.
 
 In one dimension the k nearest same-class neighbours lie among the k rows on
 either side in sorted order, and m is a difference of two running counts.
-Both are computed with exact positions from bucketed running counts, so no
+Both are computed with exact positions from partitioned running counts, so no
 window ever spans a whole feature: rows are cut into blocks of consecutive
 positions, each block also sees k rows of each neighbouring block, and
 lag/lead windows run inside blocks.  Ties are broken by a negligible seeded
@@ -32,7 +32,7 @@ BLOCK = 4096
 
 def mutual_information(df: DataFrame, features: list[str], label: str, k: int = 3,
                        seed: int = 42, jitter: float = 1e-10, block: int = BLOCK,
-                       rows_per_bucket: int | None = None) -> DataFrame:
+                       partitions: int | None = None) -> DataFrame:
     """One row per feature: ``feature``, ``mutual_info`` (nats, never negative)."""
     spark = df.sparkSession
     rows = df.where(F.col(label).isNotNull()).withColumn("_rid", F.monotonically_increasing_id())
@@ -46,11 +46,12 @@ def mutual_information(df: DataFrame, features: list[str], label: str, k: int =
     longf = longf.checkpoint()
 
     sizes = longf.groupBy("feature", "y").agg(F.count(F.lit(1)).alias("n_c"))
-    kept = (longf.join(sizes, ["feature", "y"])
+    # One row per feature and class: small whatever the number of rows.
+    kept = (longf.join(F.broadcast(sizes), ["feature", "y"])
             .where(F.col("n_c") > 1)
             .withColumn("k_eff", F.least(F.lit(k), F.col("n_c") - 1)))
-    bucketing = {} if rows_per_bucket is None else {"rows_per_bucket": rows_per_bucket}
-    ranked = running_sum_before(kept, ["feature", "y"], ["x", "_rid"], out="pos", **bucketing)
+    ranked = running_sum_before(kept, ["feature", "y"], ["x", "_rid"], out="pos",
+                                partitions=partitions)
 
     # k-th nearest same-class neighbour: blocks of consecutive positions plus
     # k halo rows from each neighbouring block.
@@ -85,7 +86,8 @@ def mutual_information(df: DataFrame, features: list[str], label: str, k: int =
     lower = radius.select("feature", (F.col("x") - F.col("r")).alias("x"), F.lit(1).alias("t"),
                           F.col("_rid"), F.lit(0).alias("wt"), F.col("_rid").alias("q"))
     events = running_sum_before(data.unionByName(upper).unionByName(lower), ["feature"],
-                                ["x", "t", "_rid"], weight=F.col("wt"), out="cnt", **bucketing)
+                                ["x", "t", "_rid"], weight=F.col("wt"), out="cnt",
+                                partitions=partitions)
     m = (events.where(F.col("q").isNotNull())
          .groupBy("feature", "q")
          .agg(F.sum(F.when(F.col("t") == -1, F.col("cnt")).otherwise(-F.col("cnt"))).alias("m"))

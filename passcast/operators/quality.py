@@ -62,13 +62,16 @@ def unique_failures(df: DataFrame, column: str) -> DataFrame:
     return dup.agg(F.count(F.lit(1)).alias("failures"))
 
 
+def orphans(child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
+    """Child rows with a non-NULL value that the parent does not hold."""
+    keys = parent.select(F.col(parent_column).alias("_k")).where(F.col("_k").isNotNull()).distinct()
+    return child.where(F.col(column).isNotNull()).join(keys, F.col(column) == F.col("_k"), "left_anti")
+
+
 def relationship_failures(child: DataFrame, column: str, parent: DataFrame,
                           parent_column: str) -> DataFrame:
-    """One row: child rows with a non-NULL value that the parent does not hold."""
-    keys = parent.select(F.col(parent_column).alias("_k")).where(F.col("_k").isNotNull()).distinct()
-    orphans = child.where(F.col(column).isNotNull()).join(
-        keys, F.col(column) == F.col("_k"), "left_anti")
-    return orphans.agg(F.count(F.lit(1)).alias("failures"))
+    """One row: the number of child rows without a parent."""
+    return orphans(child, column, parent, parent_column).agg(F.count(F.lit(1)).alias("failures"))
 
 
 def _fused_checks(model: str, df: DataFrame, checks: list[Check]) -> DataFrame:
@@ -112,3 +115,42 @@ def run_checks(models: dict[str, DataFrame], checks: list[Check]) -> DataFrame:
     result = reduce(DataFrame.unionByName, parts)
     return result.withColumn(
         "status", F.when(F.col("failures") == 0, F.lit("pass")).otherwise(F.lit("fail")))
+
+
+def failing_values(models: dict[str, DataFrame], checks: list[Check]) -> DataFrame:
+    """One row per failed check and offending value: model, column_name, check_name, value, n_rows.
+
+    Per model, ``not_null`` and ``accepted_values`` share one scan; only
+    offending rows reach the shuffle.
+    """
+    parts = []
+    for model in dict.fromkeys(c.model for c in checks):
+        df, own = models[model], [c for c in checks if c.model == model]
+        found = []
+        for c in own:
+            col = F.col(c.column)
+            if c.kind == "not_null":
+                bad = col.isNull()
+            elif c.kind == "accepted_values":
+                bad = col.isNotNull() & ~col.isin(list(c.values))
+            else:
+                continue
+            found.append(F.when(bad, F.struct(
+                F.lit(c.column).alias("column_name"), F.lit(c.kind).alias("check_name"),
+                col.cast("string").alias("value"))))
+        if found:
+            rows = df.select(F.explode(F.array_compact(F.array(*found))).alias("r")).select("r.*")
+            parts.append(rows.groupBy("column_name", "check_name", "value").agg(
+                F.count(F.lit(1)).alias("n_rows")).select(F.lit(model).alias("model"), "*"))
+        for c in own:
+            if c.kind == "unique":
+                values = df.where(F.col(c.column).isNotNull()).groupBy(c.column).agg(
+                    F.count(F.lit(1)).alias("n_rows")).where(F.col("n_rows") > 1)
+            elif c.kind == "relationships":
+                values = orphans(df, c.column, models[c.parent], c.parent_column).groupBy(
+                    c.column).agg(F.count(F.lit(1)).alias("n_rows"))
+            else:
+                continue
+            parts.append(values.select(*_label(model, c.column, c.kind),
+                                       F.col(c.column).cast("string").alias("value"), "n_rows"))
+    return reduce(DataFrame.unionByName, parts)

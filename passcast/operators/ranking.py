@@ -1,72 +1,45 @@
 """Exact running counts over a sorted order, without a single-partition window.
 
-A window ordered over a whole group runs in one task.  Here rows are first
-cut into value-range buckets (approximate quantiles per group, so buckets
-hold similar row counts); a small per-bucket table gives each bucket's exact
-offset, and a window *within* each bucket finishes the count.  The result
-is exact: bucket bounds only decide where the work is split.
+A window ordered over a whole group runs in one task.  Here Spark range-partitions
+the rows on the complete sort order, so even a group of equal values is cut; a
+table with one row per partition and group gives each part's exact offset, and a
+window *within* each part finishes the count.  The result is exact: the
+partition bounds only decide where the work is split.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_ROWS_PER_BUCKET = 200_000
-MAX_BUCKETS = 4096
-
-
-def _bucket_count(df: DataFrame, group_cols: list[str], rows_per_bucket: int) -> int:
-    """Buckets per group, from the largest group's row count."""
-    counts = df.groupBy(*group_cols).count() if group_cols else df.groupBy().count()
-    largest = counts.agg(F.max("count")).first()[0] or 0
-    return int(min(MAX_BUCKETS, max(1, math.ceil(largest / rows_per_bucket))))
-
-
-def range_buckets(df: DataFrame, group_cols: list[str], value_col: str,
-                  n_buckets: int) -> DataFrame:
-    """Adds ``_bucket``: a bucket id monotone in ``value_col`` within each group.
-
-    Equal values always share a bucket.  The bounds table has one row per
-    group and ``n_buckets - 1`` values, so it is small enough to broadcast.
-    """
-    if n_buckets <= 1:
-        return df.withColumn("_bucket", F.lit(0))
-    probs = [i / n_buckets for i in range(1, n_buckets)]
-    accuracy = max(10_000, 20 * n_buckets)
-    bounds = df.groupBy(*group_cols).agg(
-        F.percentile_approx(value_col, probs, accuracy).alias("_bounds"))
-    joined = df.join(F.broadcast(bounds), group_cols, "left") if group_cols else \
-        df.crossJoin(F.broadcast(bounds))
-    v = F.col(value_col)
-    return joined.withColumn(
-        "_bucket", F.size(F.filter("_bounds", lambda b: b < v))).drop("_bounds")
+from passcast.session import shared_dir
 
 
 def running_sum_before(df: DataFrame, group_cols: list[str], order_cols: list[str],
                        weight: Column | None = None, out: str = "_before",
-                       rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-                       n_buckets: int | None = None) -> DataFrame:
+                       partitions: int | None = None) -> DataFrame:
     """Adds ``out``: the sum of ``weight`` (default 1) over rows of the same group
     that sort strictly before this row by ``order_cols``.
 
-    ``order_cols`` must order rows totally within a group; its first column
-    must be numeric and drives the bucketing.
+    ``order_cols`` must order rows totally within a group.  ``partitions``
+    defaults to ``spark.sql.shuffle.partitions``.  The placed rows are
+    checkpointed, because range bounds are sampled anew by every computation.
     """
-    if n_buckets is None:
-        n_buckets = _bucket_count(df, group_cols, rows_per_bucket)
-    w = weight if weight is not None else F.lit(1)
-    b = range_buckets(df.withColumn("_w", w), group_cols, order_cols[0], n_buckets)
-    totals = b.groupBy(*group_cols, "_bucket").agg(F.sum("_w").alias("_bt"))
-    prefix = Window.partitionBy(*group_cols).orderBy("_bucket").rowsBetween(
-        Window.unboundedPreceding, -1)
-    offsets = totals.select(*group_cols, "_bucket",
-                            F.coalesce(F.sum("_bt").over(prefix), F.lit(0)).alias("_off"))
-    inner = Window.partitionBy(*group_cols, "_bucket").orderBy(*order_cols).rowsBetween(
+    shared_dir(df.sparkSession)
+    order = [*group_cols, *order_cols]
+    weighted = df.withColumn("_w", weight if weight is not None else F.lit(1))
+    ranged = (weighted.repartitionByRange(partitions, *order) if partitions
+              else weighted.repartitionByRange(*order))
+    placed = ranged.withColumn("_part", F.spark_partition_id()).checkpoint()
+
+    earlier = Window.partitionBy(*group_cols).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = placed.groupBy(*group_cols, "_part").agg(F.sum("_w").alias("_total")).select(
+        *[F.col(c).alias(f"_g{i}") for i, c in enumerate(group_cols)], F.col("_part").alias("_p"),
+        F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_off"))
+    inside = Window.partitionBy("_part", *group_cols).orderBy(*order_cols).rowsBetween(
         Window.unboundedPreceding, -1)
-    within = b.withColumn("_in", F.coalesce(F.sum("_w").over(inner), F.lit(0)))
-    return (within.join(offsets, [*group_cols, "_bucket"], "left")
-            .withColumn(out, F.col("_off") + F.col("_in"))
-            .drop("_w", "_bucket", "_bt", "_off", "_in"))
+    counted = placed.withColumn("_in", F.coalesce(F.sum("_w").over(inside), F.lit(0)))
+    same = F.col("_part") == F.col("_p")
+    for i, c in enumerate(group_cols):
+        same = same & F.col(c).eqNullSafe(F.col(f"_g{i}"))
+    return counted.join(offsets, same).select(*df.columns, (F.col("_off") + F.col("_in")).alias(out))

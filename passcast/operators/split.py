@@ -2,7 +2,7 @@
 
 ``randomSplit`` and ``sampleBy`` give only approximate shares.  Here every row
 gets a seeded 64-bit hash of its content and copy number; within each class,
-exact positions in hash order (bucketed running counts, no single-partition
+exact positions in hash order (partitioned running counts, no single-partition
 window) decide membership: the first ``quota`` positions of a class form the
 test split, and folds deal positions round-robin.  The assignment depends
 only on the seed and the row multiset, not on partitioning or row order.

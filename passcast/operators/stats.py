@@ -24,27 +24,51 @@ def _unpivot(row: DataFrame, features: list[str], stats: list[str]) -> DataFrame
     return row.select(F.explode(F.array(*items)).alias("r")).select("r.*")
 
 
+def exact_medians(df: DataFrame, features: list[str]) -> DataFrame:
+    """One row per feature with known values: ``feature``, ``median``.
+
+    A global ``median`` keeps every distinct value in one task.  Here values
+    are counted first, and running counts over the sorted values find the one
+    or two in the middle.
+    """
+    counted = long_format(df, features, []).where(F.col("value").isNotNull()).groupBy(
+        "feature", "value").agg(F.count(F.lit(1)).alias("n_v"))
+    below = running_sum_before(counted, ["feature"], ["value"], weight=F.col("n_v"), out="below")
+    totals = below.groupBy("feature").agg(F.sum("n_v").alias("n"))
+    lower, upper = F.floor((F.col("n") - 1) / 2), F.floor(F.col("n") / 2)
+    end = F.col("below") + F.col("n_v")
+    # One row per feature: small whatever the number of rows.
+    middle = below.join(F.broadcast(totals), "feature").where((end > lower) & (F.col("below") <= upper))
+    return middle.groupBy("feature").agg(((F.min("value") + F.max("value")) / 2).alias("median"))
+
+
+def median_row(df: DataFrame, features: list[str]) -> DataFrame:
+    """The exact medians as one row of columns ``_m0``, ``_m1``, ... in the order of ``features``."""
+    return exact_medians(df, features).agg(*[
+        F.max(F.when(F.col("feature") == f, F.col("median"))).alias(f"_m{i}")
+        for i, f in enumerate(features)])
+
+
 def describe(df: DataFrame, features: list[str]) -> DataFrame:
     """Mean, exact median, sample std, min, max, population skewness and excess kurtosis."""
     aggs = []
     for i, f in enumerate(features):
         x = F.col(f).cast("double")
-        aggs += [F.avg(x).alias(f"mean__{i}"), F.median(x).alias(f"median__{i}"),
-                 F.stddev_samp(x).alias(f"std__{i}"), F.min(x).alias(f"min__{i}"),
+        aggs += [F.avg(x).alias(f"mean__{i}"), F.stddev_samp(x).alias(f"std__{i}"), F.min(x).alias(f"min__{i}"),
                  F.max(x).alias(f"max__{i}"), F.stddev_pop(x).alias(f"sdp__{i}"),
                  F.skewness(x).alias(f"skew__{i}"), F.kurtosis(x).alias(f"kurt__{i}")]
     row = df.agg(*aggs)
     for i in range(len(features)):
         row = (row.withColumn(f"skewness__{i}", F.when(F.col(f"sdp__{i}") > 0, F.col(f"skew__{i}")))
                .withColumn(f"kurtosis__{i}", F.when(F.col(f"sdp__{i}") > 0, F.col(f"kurt__{i}"))))
-    return _unpivot(row, features, ["mean", "median", "std", "min", "max", "skewness", "kurtosis"])
+    moments = _unpivot(row, features, ["mean", "std", "min", "max", "skewness", "kurtosis"])
+    return moments.join(exact_medians(df, features), "feature", "left").select(
+        "feature", "mean", "median", "std", "min", "max", "skewness", "kurtosis")
 
 
 def impute_median(df: DataFrame, features: list[str], keep: list[str]) -> DataFrame:
     """Features as doubles with NULLs replaced by the exact column median."""
-    med = df.agg(*[F.median(F.col(f).cast("double")).alias(f"_m{i}")
-                   for i, f in enumerate(features)])
-    return df.crossJoin(F.broadcast(med)).select(
+    return df.crossJoin(F.broadcast(median_row(df, features))).select(
         *keep, *[F.coalesce(F.col(f).cast("double"), F.col(f"_m{i}")).alias(f)
                  for i, f in enumerate(features)])
 

@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 
 from passcast.operators import quality as q
 from passcast.plans import intermediate, marts, staging
+from passcast.session import workspace
 from passcast.sources.schemas import RAW_TABLES
 from passcast.sources.tables import read_table
 
@@ -102,6 +103,12 @@ def models_from(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
     return marts.build_marts({n: read_table(spark, base_dir, n) for n in RAW_TABLES})
 
 
+def stored_models_from(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
+    """All models, with rollups and marts stored first because several checks read them."""
+    raw = {n: read_table(spark, base_dir, n) for n in RAW_TABLES}
+    return marts.stored_models(spark, raw, workspace(spark, base_dir, "checked_models"))[0]
+
+
 def run_staging_checks(spark, base_dir):
     """The 21 checks on the cleaned staging tables."""
     return staging_checks(models_from(spark, base_dir))
@@ -109,7 +116,12 @@ def run_staging_checks(spark, base_dir):
 
 def run_model_checks(spark, base_dir):
     """The 17 checks on intermediate models, the course dimension and the feature table."""
-    return model_checks(models_from(spark, base_dir))
+    return model_checks(stored_models_from(spark, base_dir))
+
+
+def run_failing_values(spark, base_dir):
+    """For each failed check, the values that made it fail."""
+    return q.failing_values(stored_models_from(spark, base_dir), ALL_CHECKS)
 
 
 def run_quality_suite(spark, base_dir):
@@ -144,6 +156,20 @@ def _check_sql(c: q.Check) -> str:
             f"CASE WHEN failures = 0 THEN 'pass' ELSE 'fail' END AS status FROM ({body})")
 
 
+def _failing_sql(c: q.Check) -> str:
+    """The values behind one check's failures."""
+    where = {"not_null": f"{c.column} IS NULL", "unique": f"{c.column} IS NOT NULL"}.get(c.kind)
+    if c.kind == "accepted_values":
+        vals = ", ".join(f"'{v}'" if isinstance(v, str) else str(v) for v in c.values)
+        where = f"{c.column} NOT IN ({vals})"
+    elif c.kind == "relationships":
+        where = f"{c.column} NOT IN (SELECT {c.parent_column} FROM {c.parent} WHERE {c.parent_column} IS NOT NULL)"
+    having = "HAVING count(*) > 1" if c.kind == "unique" else ""
+    return (f"SELECT '{c.model}' AS model, '{c.column}' AS column_name, '{c.kind}' AS check_name, "
+            f"CAST({c.column} AS VARCHAR) AS value, count(*) AS n_rows "
+            f"FROM {c.model} WHERE {where} GROUP BY {c.column} {having}")
+
+
 _ALL_MODELS = ("stg_courses", "stg_assessments", "stg_student_info", "stg_student_registration",
                "stg_student_assessment", "stg_vle", "stg_student_vle",
                "int_student_registration_clean", "int_student_assessment_joined",
@@ -158,6 +184,7 @@ def _with_all_models(select_sql: str) -> str:
 
 STAGING_CHECKS_SQL = _with_all_models("\nUNION ALL\n".join(_check_sql(c) for c in STAGING_CHECKS))
 MODEL_CHECKS_SQL = _with_all_models("\nUNION ALL\n".join(_check_sql(c) for c in MODEL_CHECKS))
+FAILING_VALUES_SQL = _with_all_models("\nUNION ALL\n".join(_failing_sql(c) for c in ALL_CHECKS))
 QUALITY_SUITE_SQL = _with_all_models("\nUNION ALL\n".join(_check_sql(c) for c in ALL_CHECKS))
 
 ACCEPTANCE_CHECKS_SQL = _with_all_models("""

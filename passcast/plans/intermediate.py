@@ -90,15 +90,19 @@ def engagement_rollup(stg_clicks: DataFrame) -> DataFrame:
     return with_enrolment_key(agg)
 
 
-def engagement_rollup_approx(stg_clicks: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Engagement rollup with HyperLogLog++ estimates of the two distinct counts.
+def engagement_rollup_approx(stg_clicks: DataFrame, log2_registers: int = 12) -> DataFrame:
+    """Engagement rollup with HyperLogLog estimates of the two distinct counts.
 
-    Clicks, first and last day stay exact.  The sketch has a fixed size per
-    group, so it pays off when a group's distinct values are very many.
+    Clicks, first and last day stay exact.  A sketch starts as a short list of
+    hashes and never grows beyond ``2 ** log2_registers`` registers, so memory
+    per group is bounded however many distinct values it has.
     """
+    def distinct(c):
+        return F.hll_sketch_estimate(F.hll_sketch_agg(c, log2_registers))
+
     agg = stg_clicks.groupBy(*ENROLMENT_KEY).agg(
-        F.approx_count_distinct("id_site", rsd).alias("n_distinct_materials_accessed"),
-        F.approx_count_distinct("interaction_day", rsd).alias("n_active_days"),
+        distinct("id_site").alias("n_distinct_materials_accessed"),
+        distinct("interaction_day").alias("n_active_days"),
         F.sum("sum_click").alias("total_clicks"),
         F.min("interaction_day").alias("first_interaction_day"),
         F.max("interaction_day").alias("last_interaction_day"))

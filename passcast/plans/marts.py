@@ -9,11 +9,14 @@ data checks report).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from passcast import storage
 from passcast.functions import pass_label, surrogate_key, zero_if_null
+from passcast.operators.stats import median_row
 from passcast.plans import intermediate, staging
 from passcast.session import workspace
 from passcast.sources.tables import read_table
@@ -94,6 +97,34 @@ def build_marts(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
     return m
 
 
+MARTS = ("dim_courses", "student_success_features")
+ROLLUPS = ("int_student_assessment_agg", "int_student_vle_agg")
+
+
+def _write_all(spark: SparkSession, models: dict[str, DataFrame], names, folder: str) -> dict[str, str]:
+    """Write models as new versions and read them back; they are submitted together to share the cluster."""
+    with ThreadPoolExecutor(max_workers=len(names)) as pool:
+        paths = dict(zip(names, pool.map(
+            lambda n: storage.write_version(models[n], f"{folder}/{n}"), names)))
+    models.update({n: spark.read.parquet(p) for n, p in paths.items()})
+    return paths
+
+
+def stored_models(spark: SparkSession, raw: dict[str, DataFrame],
+                  root: str) -> tuple[dict[str, DataFrame], dict[str, str]]:
+    """Every model, with rollups and marts written (not yet published), and the written paths.
+
+    The rollups feed the feature table and several checks, so storing them
+    first means that each fact table is aggregated once.
+    """
+    models = build_marts(raw)
+    paths = _write_all(spark, models, ROLLUPS, f"{root}/intermediate")
+    models["student_success_features"] = student_success_features(
+        models["stg_student_info"], models["dim_courses"], models["int_student_registration_clean"],
+        models["int_student_assessment_agg"], models["int_student_vle_agg"])
+    return models, paths | _write_all(spark, models, MARTS, f"{root}/marts")
+
+
 def feature_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """The feature table built lazily from the raw tables of ``base_dir``."""
     tables = {n: read_table(spark, base_dir, n) for n in MART_SOURCES}
@@ -143,10 +174,9 @@ def has_scored_assessment(mart: DataFrame) -> DataFrame:
 def impute_weighted_score(mart: DataFrame) -> DataFrame:
     """Weighted score filled by the exact median, or by the plain average then the median.
 
-    The median is one exact aggregate over the column; the one-row result is
-    joined to every row (a single-row side is always broadcast).
+    The one-row median is joined to every row (a single-row side is always broadcast).
     """
-    med = mart.agg(F.median("weighted_avg_score").alias("_m"))
+    med = median_row(mart, ["weighted_avg_score"]).withColumnRenamed("_m0", "_m")
     w, a = F.col("weighted_avg_score"), F.col("avg_score")
     return mart.crossJoin(F.broadcast(med)).select(
         "student_presentation_id", "weighted_avg_score", "avg_score",
@@ -196,7 +226,7 @@ def run_has_scored_assessment(spark, base_dir):
 
 def run_impute_weighted_score(spark, base_dir):
     """Weighted score filled two documented ways, never with 0."""
-    return impute_weighted_score(feature_table(spark, base_dir))
+    return impute_weighted_score(stored_feature_table(spark, base_dir))
 
 
 def run_course_run_outcomes(spark, base_dir):

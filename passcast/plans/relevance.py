@@ -114,27 +114,27 @@ def feature_quantiles_approx(mart: DataFrame, accuracy: int = 10_000) -> DataFra
 
 def run_describe_features(spark, base_dir):
     """Descriptive statistics of the ten numeric features."""
-    return describe_features(marts.feature_table(spark, base_dir))
+    return describe_features(marts.stored_feature_table(spark, base_dir))
 
 
 def run_impute_median(spark, base_dir):
     """Median-imputed analysis rows."""
-    return impute_median(marts.feature_table(spark, base_dir))
+    return impute_median(marts.stored_feature_table(spark, base_dir))
 
 
 def run_standardize_features(spark, base_dir):
     """Z-scores of the median-imputed features."""
-    return standardize_features(impute_median(marts.feature_table(spark, base_dir)))
+    return standardize_features(impute_median(marts.stored_feature_table(spark, base_dir)))
 
 
 def run_pearson_with_label(spark, base_dir):
     """Pearson correlation of each imputed feature with the label."""
-    return pearson_with_label(impute_median(marts.feature_table(spark, base_dir)))
+    return pearson_with_label(impute_median(marts.stored_feature_table(spark, base_dir)))
 
 
 def run_spearman_with_label(spark, base_dir):
     """Spearman rank correlation of each imputed feature with the label."""
-    return spearman_with_label(impute_median(marts.feature_table(spark, base_dir)))
+    return spearman_with_label(impute_median(marts.stored_feature_table(spark, base_dir)))
 
 
 def _imputed(spark, base_dir) -> DataFrame:

@@ -245,13 +245,13 @@ def run_training_frame(spark, base_dir):
 
 def run_stratified_split(spark, base_dir):
     """Seeded, exactly stratified 80/20 split."""
-    return split_frame(training_frame(marts.feature_table(spark, base_dir))).select(
+    return split_frame(training_frame(marts.stored_feature_table(spark, base_dir))).select(
         ID, LABEL, "split")
 
 
 def run_impute_mean(spark, base_dir):
     """Features filled with means learned on the training split."""
-    return impute_mean(split_frame(training_frame(marts.feature_table(spark, base_dir))))
+    return impute_mean(_split_rows(spark, base_dir))
 
 
 def _split_rows(spark, base_dir) -> DataFrame:

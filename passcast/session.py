@@ -15,6 +15,13 @@ from pyspark.sql import SparkSession
 
 SHARED_DIR_CONF = "spark.checkpoint.dir"
 
+# Settings that can change in a running session.  The clickstream rollup holds two sets
+# of a few hundred numbers per enrolment, about 15 kB.  A task may hold 16,384 of them
+# (250 MB) before it falls back to sorting its rows; Spark's own limit is 128.
+TUNING = {
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "16384",
+}
+
 
 def build_session(app_name: str = "passcast", master: str | None = None,
                   shuffle_partitions: int | None = None) -> SparkSession:
@@ -34,7 +41,14 @@ def build_session(app_name: str = "passcast", master: str | None = None,
                .config("spark.sql.adaptive.skewJoin.enabled", "true"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-    return builder.getOrCreate()
+    return tuned(builder.getOrCreate())
+
+
+def tuned(spark: SparkSession) -> SparkSession:
+    """Apply ``TUNING`` to a session that was built elsewhere."""
+    for key, value in TUNING.items():
+        spark.conf.set(key, value)
+    return spark
 
 
 def runs_on_one_machine(master: str) -> bool:

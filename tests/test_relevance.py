@@ -58,7 +58,7 @@ def test_mutual_information_matches_brute_force(spark):
     rows.append(("lonely", 2, 0.0, 0.0, 0.0))  # a one-row class is left out
     df = spark.createDataFrame(rows, "id string, label int, a double, b double, c double")
     got = {r.feature: r.mutual_info for r in mutual_information(
-        df, ["a", "b", "c"], "label", block=50, rows_per_bucket=200).collect()}
+        df, ["a", "b", "c"], "label", block=50, partitions=7).collect()}
     mask = y >= 0
     for name, col in [("a", a), ("b", b), ("c", c)]:
         expect = brute_force_mi(col[mask], y[mask])
