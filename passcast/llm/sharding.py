@@ -13,9 +13,9 @@ from passcast.llm.rows import checkpointed, documents, ranked
 
 SHARDS = 24
 
-#: Rounds at most, the share of rows whose moves end them, and the share of rows that
-#: must be free to give way; with fewer unlinked rows, shards may overflow while rows move.
-ROUNDS, FEW, SLACK = 6, 0.001, 0.05
+#: Rounds at most, and the share of rows that must be free to give way; with fewer
+#: unlinked rows, shards may overflow while rows move.
+ROUNDS, SLACK = 12, 0.05
 
 
 def balanced_shards(rows: DataFrame, link: str = "link", shards: int = SHARDS) -> DataFrame:
@@ -47,7 +47,7 @@ def balanced_shards(rows: DataFrame, link: str = "link", shards: int = SHARDS) -
                           & (F.col("place") >= F.col("until") - F.col("free"))).where("shard <> to")
         moved = checkpointed(ranked(wish.select("_id", "to"), "to")
                              .where(F.col("rank") < F.get(numbers(room), F.col("to"))).select("_id", "to"))
-        if moved.count() <= total * FEW:
+        if moved.isEmpty():
             break
         state = checkpointed(state.join(moved, "_id", "left").select(
             "_id", link, "place", F.coalesce("to", "shard").alias("shard")))

@@ -170,6 +170,12 @@ def test_shards_are_even_and_keep_linked_rows_together(spark):
     assert sharding.balanced_shards(rows.limit(0)).count() == 0
 
 
+def test_a_few_linked_rows_in_a_large_table_lie_together(spark):
+    rows = spark.range(6000).selectExpr("id doc_id", "if(id < 6, concat('g', id div 2), null) link")
+    found = sharding.balanced_shards(rows.coalesce(1), shards=9).where("link is not null").collect()
+    assert len(found) == 6 and len({(r.link, r.shard) for r in found}) == 3
+
+
 def test_all_documents_have_a_shard(spark, data_root):
     folder = f"{data_root}/sf0.001"
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{folder}/documents.parquet").collect()}
