@@ -78,6 +78,14 @@ def test_repeated_passages_are_cut_after_their_first_document(spark):
         assert r.clean_text.split()[-25:] == rows[i][1].split()[-25:]
 
 
+def test_passages_side_by_side_are_cut_when_they_lay_apart(spark):
+    one, two = prose(41, 60), prose(42, 60)
+    found = passages_of(spark, [f"{prose(43, 30)} {one} {prose(44, 200)} {two} {prose(45, 30)}",
+                                f"{prose(46, 37)} {one} {two} {prose(47, 30)}"])
+    assert found[1].clean_text.split() == f"{prose(46, 37)} {prose(47, 30)}".split()
+    assert [(p.first_word, p.end_word) for p in found[1].passages] == [(37, 97), (97, 157)]
+
+
 def test_lines_on_many_sites_are_removed(spark):
     lines = {"Accept all cookies": 30, "Ten sites say this": 10, "Nine sites say this": 9}
     rows = [(i, "\n".join([line for line, sites in lines.items() if i < sites] + ["", f"own {i}", f"own {i}"]), f"site{i}") for i in range(40)]
