@@ -86,6 +86,12 @@ def test_passages_side_by_side_are_cut_when_they_lay_apart(spark):
     assert [(p.first_word, p.end_word) for p in found[1].passages] == [(37, 97), (97, 157)]
 
 
+def test_every_paragraph_with_a_changed_word_is_found(spark):
+    texts = [prose(1000 + i, 50).split() for i in range(300)]
+    changed = [" ".join([*t[: i % 50], "changed", *t[i % 50 + 1:]]) for i, t in enumerate(texts)]
+    assert set(passages_of(spark, [*map(" ".join, texts), *changed])) == set(range(300, 600))
+
+
 def test_lines_on_many_sites_are_removed(spark):
     lines = {"Accept all cookies": 30, "Ten sites say this": 10, "Nine sites say this": 9}
     rows = [(i, "\n".join([line for line, sites in lines.items() if i < sites] + ["", f"own {i}", f"own {i}"]), f"site{i}") for i in range(40)]
