@@ -78,6 +78,22 @@ def test_repeated_passages_are_cut_after_their_first_document(spark):
         assert r.clean_text.split()[-25:] == rows[i][1].split()[-25:]
 
 
+def passages_of(spark, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return {r.document.doc_id: r for r in paragraphs.without_shared_passages(docs.coalesce(1)).collect()}
+
+
+@pytest.mark.parametrize("chunk", [paragraphs.CHUNK, 2])
+def test_a_passage_is_found_though_an_earlier_text_has_all_its_phrases(spark, monkeypatch, chunk):
+    monkeypatch.setattr(paragraphs, "CHUNK", chunk)
+    passage = prose(40, 60).split()
+    pieces = " ".join(f"{' '.join(passage[i: i + 20])} {prose(500 + i, 40)}" for i in range(0, 50, 5))
+    found = passages_of(spark, [pieces, *(f"{prose(600 + i, 50)} {' '.join(passage)} {prose(700 + i, 50)}" for i in range(6))])
+    assert set(found) == {2, 3, 4, 5, 6}
+    for r in found.values():
+        assert r.cluster_id == 1 and not set(passage) & set(r.clean_text.split())
+
+
 def test_passages_side_by_side_are_cut_when_they_lay_apart(spark):
     one, two = prose(41, 60), prose(42, 60)
     found = passages_of(spark, [f"{prose(43, 30)} {one} {prose(44, 200)} {two} {prose(45, 30)}",
