@@ -155,9 +155,10 @@ def _links(rows: DataFrame, clusters: DataFrame, signed: DataFrame) -> DataFrame
     """Links (a, b) that connect what pairs at the similarity connect, compared cluster by cluster.
 
     A cluster that one task can hold is compared there.  A larger one is dealt
-    into blocks twice, in two ways, which connects most of it; then the rows
-    outside its largest group meet every block, so no pair between groups is
-    left out.
+    into blocks twice, in two ways, which connects most of it.  Then the rows
+    outside its largest group are dealt into blocks of their own, and each of
+    them meets every block in the rows that share a band, so no pair between
+    groups is left out and no task holds more than two blocks.
     """
     members = clusters.select(F.col("node").alias("row_id"), F.col("component").alias("cluster"))
     members = members.join(signed.select("row_id", "n_shingles"), "row_id")
@@ -186,10 +187,17 @@ def _links(rows: DataFrame, clusters: DataFrame, signed: DataFrame) -> DataFrame
     largest = named.groupBy("cluster", "component").count().groupBy("cluster").agg(
         F.max_by("component", "count").alias("component"))
     outside = checkpointed(named.join(largest, ["cluster", "component"], "left_anti").select("row_id"))
-    guests = (large.join(outside, "row_id").withColumn("guest", F.lit(True))
-              .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))))
-    hosts = dealt(large.join(outside, "row_id", "left_anti"), 3)
-    return checkpointed(links.union(compared(hosts.unionByName(guests), False)))
+    parts = large.select("row_id", "cluster", "n_shingles").join(
+        outside.withColumn("out", F.lit(True)), "row_id", "left").withColumn("guest", F.coalesce("out", F.lit(False)))
+    counts = parts.groupBy("cluster", "guest").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).alias("parts"))
+    # Blocks of guests have odd numbers.
+    parts = parts.join(counts, ["cluster", "guest"]).select("row_id", "cluster", "guest", (
+        2 * F.pmod(F.xxhash64("row_id", F.lit(3)), F.col("parts")) + F.col("guest").cast("long")).alias("part"))
+    keys = checkpointed(parts.join(signed.select("row_id", F.explode("bands").alias("key")), "row_id"))
+    held = keys.select("cluster", "key", F.col("part").alias("other"), F.col("guest").alias("met")).distinct()
+    meetings = keys.join(held, ["cluster", "key"]).where("guest or met").select("row_id", "guest", (
+        F.shiftleft(F.least("part", "other"), 32) + F.greatest("part", "other")).alias("block")).distinct()
+    return checkpointed(links.union(compared(large.select("row_id", "cluster", "shingles").join(meetings, "row_id"), False)))
 
 
 def near_copies(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:

@@ -64,6 +64,22 @@ def test_a_cluster_that_needs_several_blocks_loses_no_link(spark, monkeypatch):
     assert {r.document.doc_id: r.component_id for r in found} == {i: v[1] for i, v in plain_near(rows).items()}
 
 
+def test_no_task_holds_a_whole_cluster_of_unlike_texts(spark, monkeypatch):
+    monkeypatch.setattr(near_copies, "BLOCK_SHINGLES", 1000)
+    linked = near_copies._linked
+
+    def bounded(group):
+        assert group["shingles"].map(len).sum() / 8 <= 4000
+        return linked(group)
+
+    monkeypatch.setattr(near_copies, "_linked", bounded)
+    # All texts share half of their words; every tenth has a near copy.
+    rows = [(i, f"{prose(50, 60)} {prose(800 + i, 50)}") for i in range(100)]
+    rows += [(100 + i, f"{rows[i][1]} more") for i in range(0, 100, 10)]
+    found = near_copies.near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.document.doc_id: r.component_id for r in found} == {i: v[1] for i, v in plain_near(rows).items()}
+
+
 def test_repeated_passages_are_cut_after_their_first_document(spark):
     passage, rows = prose(20, 70), []
     for i in range(12):
