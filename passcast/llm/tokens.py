@@ -20,6 +20,9 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 #: The vocabulary's rank file, in the folder that TOKENIZER_DIR names.
 VOCABULARY = "byte_bpe_50k.tiktoken"
 
+#: Added tokens, which stand for themselves wherever a text holds them.
+ADDED = {"<|endoftext|>": 50256}
+
 _loaded: dict[bytes, tiktoken.Encoding] = {}
 
 
@@ -30,12 +33,12 @@ def vocabulary(path: str | None = None) -> bytes:
 
 
 def encoder(ranks: bytes) -> Callable[[str], np.ndarray]:
-    """A function from text to token ids.  Names of special tokens in a text are ordinary text."""
+    """A function from text to token ids.  An added token in a text gives its one id."""
     if ranks not in _loaded:
         table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-        _loaded[ranks] = tiktoken.Encoding("bpe", pat_str=PATTERN, mergeable_ranks=table, special_tokens={})
-    encode = _loaded[ranks].encode_ordinary
-    return lambda text: np.array(encode(text), np.uint32)
+        _loaded[ranks] = tiktoken.Encoding("bpe", pat_str=PATTERN, mergeable_ranks=table, special_tokens=ADDED)
+    encode = _loaded[ranks].encode
+    return lambda text: np.array(encode(text, allowed_special="all"), np.uint32)
 
 
 def token_lengths(docs: DataFrame, text: str = "text", path: str | None = None) -> DataFrame:

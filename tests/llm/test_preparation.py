@@ -60,10 +60,16 @@ def test_odd_benchmark_items(spark, monkeypatch):
 
 def expected_ids(texts):
     encode = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    encode.encode_special_tokens = True
     return [e.ids for e in encode.encode_batch([t or "" for t in texts], add_special_tokens=False)]
 
 
+def test_added_tokens_in_a_text_have_one_id():
+    # Made-up texts that hold the name of the added token.
+    texts = ["<|endoftext|>", "one <|endoftext|> two<|endoftext|><|endoftext|>\n", "<|endoftext |>"]
+    encode = tokens.encoder(tokens.vocabulary())
+    assert [encode(t).tolist() for t in texts] == expected_ids(texts)
+
+
 def check_packing(rows, found):
     pieces, sequences = defaultdict(list), defaultdict(list)
     for r in found:
