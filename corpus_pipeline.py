@@ -20,7 +20,10 @@ from passcast.llm.rows import documents, stored
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents without a language: missing texts and texts without letters."""
-    found = predicted_languages(docs, model_of(docs))
+    model = model_of(docs)
+    if not model.languages:  # without labels no language can be told, but letters can
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = predicted_languages(docs, model)
     return found.where(F.col("lang_pred") != UNKNOWN).select("document.*")
 
 

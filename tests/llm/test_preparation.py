@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from passcast.llm import chat, decontamination, language, packing, sharding, tokens
 from tests.llm.helpers import SCHEMA, digest, folded, odd_rows, prose
 
@@ -158,6 +159,12 @@ def test_language_of_odd_rows(spark):
     assert {r.lang_pred for r in language.predicted_languages(docs, nothing).collect()} == {"und"}
 
 
+def test_documents_without_any_language_label_stay(spark):
+    rows = [(1, None), (2, ""), (3, "12 ..."), (4, "some words"), (5, "где")]
+    docs = spark.createDataFrame([(*r, None) for r in rows], "doc_id long, text string, lang string")
+    assert {r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()} == {4, 5}
+
+
 def test_shards_are_even_and_keep_linked_rows_together(spark):
     links = [f"g{i // 7}" for i in range(700)] + ["hot"] * 900 + [None] * 1100
     rows = spark.createDataFrame([(i, link, 1, 2) for i, link in enumerate(links)], "doc_id long, link string, slot int, rank int").drop("slot")
