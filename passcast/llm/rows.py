@@ -53,3 +53,29 @@ def ranked(df: DataFrame, key: str, rank: str = "rank") -> DataFrame:
             .join(shift, [key, "_part"])
             .withColumn(rank, (F.col("_row") + F.col("_shift")).cast("long"))
             .drop("_part", "_place", "_row", "_shift"))
+
+
+def followed(df: DataFrame, *order: str) -> DataFrame:
+    """Add to each row the one that follows it, as a struct column ``next``; the first row follows the last.
+
+    Rows are dealt into ranges of ``order``, and each range also gets the first
+    row of the one after it, so rows move once and no task holds more than a
+    range.  A missing value comes first.  Among rows equal in all columns of
+    ``order`` the next one is any of them.
+    """
+    key = F.struct(*order)
+    ranges = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lows = checkpointed(df.select(key.alias("key")).repartitionByRange(ranges, "key")
+                        .groupBy(F.spark_partition_id()).agg(F.min("key").alias("low"))
+                        .agg(F.sort_array(F.collect_list("low")).alias("lows")))
+    held = df.select(F.struct(*df.columns).alias("row"), key.alias("key")).crossJoin(F.broadcast(lows))
+    # The last range that starts at the row or before it, found by halving steps.
+    steps = F.array(*[F.lit(1 << i) for i in reversed(range(ranges.bit_length()))])
+    at = F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.get("lows", at + step) <= F.col("key"), at + step).otherwise(at))
+    held = held.withColumn("range", at)
+    own = F.struct("range", F.lit(False).alias("copy"))
+    before = F.struct(F.pmod(F.col("range") - 1, F.size("lows")).alias("range"), F.lit(True).alias("copy"))
+    first = F.get("lows", F.col("range")) == F.col("key")
+    dealt = held.select("row", "key", F.explode(F.when(first, F.array(own, before)).otherwise(F.array(own))).alias("at"))
+    order_in_range = Window.partitionBy("at.range").orderBy("at.copy", "key")
+    return dealt.withColumn("next", F.lead("row").over(order_in_range)).where("not at.copy").select("row.*", "next")
