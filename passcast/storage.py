@@ -43,12 +43,15 @@ def publish(spark: SparkSession, table_root: str, version_path: str) -> None:
     record.coalesce(1).write.mode("append").json(f"{table_root}/{_PUBLISHED}")
 
 
+def published_versions(spark: SparkSession, table_root: str) -> DataFrame:
+    """The log of a table's published versions."""
+    return spark.read.schema("path string, published_at timestamp").json(f"{table_root}/{_PUBLISHED}")
+
+
 def current_version(spark: SparkSession, table_root: str) -> str | None:
     """Path of the latest published version, or None when nothing is published."""
     try:
-        log = spark.read.schema("path string, published_at timestamp").json(
-            f"{table_root}/{_PUBLISHED}")
-        row = log.agg(F.max_by("path", F.struct("published_at", "path")).alias("p")).first()
+        row = published_versions(spark, table_root).agg(F.max_by("path", F.struct("published_at", "path")).alias("p")).first()
     except Exception as exc:  # a table never published has no log folder
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             return None
