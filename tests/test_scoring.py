@@ -87,3 +87,26 @@ def test_outcome_counts_add_up(spark):
                                "total_clicks long, n_active_days long, avg_score double")
     r = marts.course_run_outcomes(df).first()
     assert (r.n_enrolments, r.n_pass, r.n_fail, r.n_withdrawn, r.n_unknown_outcome) == (6, 1, 1, 2, 2)
+
+
+def test_numbers_come_as_written(spark):
+    # Made-up payloads: values that parsers like to write anew, next to strings that look like numbers.
+    values = ["12.50", "1E+2", "-0.0", "100", "1e-7", "12345678901234567890.10", '"7.0"', '"a \\"1.0\\", 2"', '"\\\\"', "true",
+              "[1.0, {\"x\": 2.50}]", "null", "1.0 "]
+    shown = ["12.50", "1E+2", "-0.0", "100", "1e-7", "12345678901234567890.10", "7.0", 'a "1.0", 2', "\\", "true", '[1.0,{"x":2.5}]', None, "1.0"]
+    records = ", ".join(f'{{"note 1.0": "5, 6.0", "avg_score": {v}, "total_clicks":3.0}}' for v in values)
+    long = "x1 " * 200_000
+    payloads = [f'{{"students": [{records}]}}', f'{{"note": "{long}", "students": [{{"avg_score": 1.50}}]}}',
+                '{"students": [{"avg_score": 01}]}', '{"students": [{"avg_score": 1.}]}', '{"students": [{"avg_score": --1}]}']
+    df = spark.createDataFrame([(i, T0, p) for i, p in enumerate(payloads)], "request_id long, received_at timestamp, payload string")
+    rows = scoring.parse_requests(df).orderBy("request_id", "position").collect()
+    first = [r for r in rows if r.request_id == 0]
+    assert [r.avg_score for r in first] == shown and {r.total_clicks for r in first} == {"3.0"}
+    assert [(r.avg_score, r.parsed) for r in rows[len(values):]] == [("1.50", True)] + [(None, False)] * 3
+
+
+def test_each_payload_is_aggregated_once(spark):
+    df = spark.createDataFrame(REQUESTS, PREDICTION_REQUESTS)
+    plan = scoring.validate_requests(scoring.parse_requests(df))._jdf.queryExecution().toString()
+    physical = plan[plan.index("Physical Plan"):]
+    assert physical.count("Exchange") == 1 and "Join" not in physical
