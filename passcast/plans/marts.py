@@ -19,7 +19,7 @@ from passcast.functions import pass_label, surrogate_key, zero_if_null
 from passcast.operators.stats import median_row
 from passcast.plans import intermediate, staging
 from passcast.session import workspace
-from passcast.sources.tables import read_table
+from passcast.sources.tables import inputs_digest, read_table
 
 FEATURE_COLUMNS = [
     "student_presentation_id", "code_module", "code_presentation", "id_student", "gender",
@@ -131,15 +131,19 @@ def feature_table(spark: SparkSession, base_dir: str) -> DataFrame:
     return build_marts(tables)["student_success_features"]
 
 
-def stored_feature_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The feature table built from the current raw tables, written, and read back.
+def stored_feature_table(spark: SparkSession, base_dir: str, rebuild: bool = False) -> DataFrame:
+    """The feature table of the current raw tables, from storage.
 
-    Jobs that make several passes over the table (report, training) start
-    from the written copy, so the clickstream is aggregated once per job and
-    the lineage of every later stage is short.
+    It is built and written when there is none yet, when a raw table's files have
+    changed since, or on ``rebuild``.  So the clickstream is aggregated once for
+    all jobs over the same tables, and repeated jobs store nothing new.
     """
     root = workspace(spark, base_dir, "marts/student_success_features")
-    return spark.read.parquet(storage.write_and_publish(spark, feature_table(spark, base_dir), root))
+    inputs = inputs_digest(spark, base_dir, MART_SOURCES)
+    path = None if rebuild else storage.current_version(spark, root, inputs)
+    if path is None:
+        path = storage.write_and_publish(spark, feature_table(spark, base_dir), root, inputs=inputs)
+    return spark.read.parquet(path)
 
 
 def run_dim_courses(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -151,7 +155,7 @@ def run_dim_courses(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_student_success_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """Build and write the student success feature table."""
-    return stored_feature_table(spark, base_dir)
+    return stored_feature_table(spark, base_dir, rebuild=True)
 
 
 # Columns the documents add next to the feature table (kept out of it so the

@@ -29,6 +29,7 @@ from passcast.operators import metrics
 from passcast.operators.split import stratified_folds, stratified_split
 from passcast.plans import marts
 from passcast.session import workspace
+from passcast.sources.tables import inputs_digest
 
 LABEL = "label"
 ID = "student_presentation_id"
@@ -177,8 +178,8 @@ def _log_records(spark: SparkSession, run_id: str, trials: list[tuple], best: tu
 
 
 def train_and_select(spark: SparkSession, mart: DataFrame, root: str, n_trials: int = 20,
-                     seed: int = SEED, parallelism: int | None = None) -> TrainingRun:
-    """The whole training job; every result is written under ``root``."""
+                     seed: int = SEED, parallelism: int | None = None, inputs: str | None = None) -> TrainingRun:
+    """The whole training job; every result is written under ``root``, with ``inputs`` as what it was made from."""
     run_id = f"run-{storage.new_version_id()}"
     run_dir = f"{root}/runs/{run_id}"
     frame = training_frame(mart).checkpoint()
@@ -201,13 +202,13 @@ def train_and_select(spark: SparkSession, mart: DataFrame, root: str, n_trials:
     report_rows = spark.read.parquet(f"{run_dir}/test_report").collect()
     test_accuracy = next(r["f1"] for r in report_rows if r["row_label"] == "accuracy")
     spark.createDataFrame(
-        [(best[0], best[1], best[2], best[3], float(test_accuracy), model_path, frame_digest(frame))],
+        [(best[0], best[1], best[2], best[3], float(test_accuracy), model_path)],
         "trial int, model_type string, params string, cv_accuracy double, "
-        "test_accuracy double, model_path string, frame_digest string").coalesce(1).write.parquet(f"{run_dir}/refit")
+        "test_accuracy double, model_path string").coalesce(1).write.parquet(f"{run_dir}/refit")
 
     _log_records(spark, run_id, trials, best, test_accuracy, report_rows).coalesce(1) \
         .write.mode("append").parquet(f"{root}/experiment_log")
-    storage.publish(spark, f"{root}/runs", run_dir)
+    storage.publish(spark, f"{root}/runs", run_dir, inputs)
     return TrainingRun(run_id, run_dir, model_path, model)
 
 
@@ -215,21 +216,23 @@ def training_root(spark: SparkSession, base_dir: str) -> str:
     return workspace(spark, base_dir, "training")
 
 
-def frame_digest(frame: DataFrame) -> str:
-    """A digest of the training rows that does not depend on their order."""
-    return "{}-{}".format(*frame.agg(
-        F.count(F.lit(1)), F.sum(F.xxhash64(*FRAME_COLUMNS).cast("decimal(38,0)"))).first())
+def train_on_tables(spark: SparkSession, base_dir: str) -> TrainingRun:
+    """Train on the current tables and note which files they were."""
+    inputs = inputs_digest(spark, base_dir, marts.MART_SOURCES)
+    return train_and_select(spark, marts.stored_feature_table(spark, base_dir), training_root(spark, base_dir), inputs=inputs)
 
 
 def latest_run(spark: SparkSession, base_dir: str) -> TrainingRun:
-    """The latest published run over the current tables; trains one if there is none or rows have changed."""
-    root = training_root(spark, base_dir)
-    run_dir = storage.current_version(spark, f"{root}/runs")
-    mart = marts.stored_feature_table(spark, base_dir)
-    refit = spark.read.parquet(f"{run_dir}/refit").first() if run_dir else None
-    if refit is None or refit["frame_digest"] != frame_digest(training_frame(mart)):
-        return train_and_select(spark, mart, root)
-    return TrainingRun(run_dir.rstrip("/").split("/")[-1], run_dir, refit["model_path"])
+    """The latest published run; trains one if there is none or the files of a table have changed.
+
+    Files are compared by name, size and time, so scoring reads no raw table.
+    """
+    inputs = inputs_digest(spark, base_dir, marts.MART_SOURCES)
+    run_dir = storage.current_version(spark, f"{training_root(spark, base_dir)}/runs", inputs)
+    if run_dir is None:
+        return train_on_tables(spark, base_dir)
+    model_path = spark.read.parquet(f"{run_dir}/refit").first()["model_path"]
+    return TrainingRun(run_dir.rstrip("/").split("/")[-1], run_dir, model_path)
 
 
 def run_model(spark: SparkSession, run: TrainingRun) -> PipelineModel:
@@ -310,7 +313,7 @@ def run_model_search(spark, base_dir):
 
 def run_refit_best(spark, base_dir):
     """The best trial refitted on the training split, with its held-out accuracy."""
-    return spark.read.parquet(f"{latest_run(spark, base_dir).run_dir}/refit").drop("model_path", "frame_digest")
+    return spark.read.parquet(f"{latest_run(spark, base_dir).run_dir}/refit").drop("model_path")
 
 
 def run_experiment_log(spark, base_dir):
@@ -337,8 +340,7 @@ def run_model_roundtrip(spark, base_dir):
 
 def run_train_and_select_model(spark, base_dir):
     """Run the training job; returns the held-out classification report per class."""
-    run = train_and_select(spark, marts.stored_feature_table(spark, base_dir),
-                           training_root(spark, base_dir))
+    run = train_on_tables(spark, base_dir)
     report = spark.read.parquet(f"{run.run_dir}/test_report")
     return report.where(F.col("row_label").isin("0", "1")).select(
         F.col("row_label").cast("int").alias("label"), "precision", "recall", "f1", "support")

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from passcast import __version__
 
 
 def table_path(base_dir: str, name: str) -> str:
@@ -13,5 +16,16 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
+def inputs_digest(spark: SparkSession, base_dir: str, names) -> str:
+    """What tells whether stored results still fit the tables: a digest of their files.
+
+    It covers names, sizes and modification times, and the library's version.  No
+    file is opened, so it costs a listing whatever the tables hold.
+    """
+    files = spark.read.format("binaryFile").load([table_path(base_dir, n) for n in names])
+    return "{}-{}-{}".format(__version__, *files.agg(
+        F.count(F.lit(1)), F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))).first())
+
+
 def read_tables(spark: SparkSession, base_dir: str, names) -> dict[str, DataFrame]:
     return {n: read_table(spark, base_dir, n) for n in names}

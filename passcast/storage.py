@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _PUBLISHED = "_published"
+_LOG = "path string, published_at timestamp, inputs string"
 
 
 def new_version_id() -> str:
@@ -35,34 +36,36 @@ def write_version(df: DataFrame, table_root: str, fmt: str = "parquet",
     return path
 
 
-def publish(spark: SparkSession, table_root: str, version_path: str) -> None:
-    """Record ``version_path`` as the current version of ``table_root``."""
-    record = spark.createDataFrame(
-        [(version_path, dt.datetime.now(dt.timezone.utc))],
-        "path string, published_at timestamp")
+def publish(spark: SparkSession, table_root: str, version_path: str, inputs: str | None = None) -> None:
+    """Record ``version_path`` as the current version of ``table_root``; ``inputs`` says what it was made from."""
+    record = spark.createDataFrame([(version_path, dt.datetime.now(dt.timezone.utc), inputs)], _LOG)
     record.coalesce(1).write.mode("append").json(f"{table_root}/{_PUBLISHED}")
 
 
 def published_versions(spark: SparkSession, table_root: str) -> DataFrame:
     """The log of a table's published versions."""
-    return spark.read.schema("path string, published_at timestamp").json(f"{table_root}/{_PUBLISHED}")
+    return spark.read.schema(_LOG).json(f"{table_root}/{_PUBLISHED}")
 
 
-def current_version(spark: SparkSession, table_root: str) -> str | None:
-    """Path of the latest published version, or None when nothing is published."""
+def current_version(spark: SparkSession, table_root: str, inputs: str | None = None) -> str | None:
+    """Path of the latest published version, or None when nothing is published.
+
+    With ``inputs``, also None when the latest version was made from something else.
+    """
     try:
-        row = published_versions(spark, table_root).agg(F.max_by("path", F.struct("published_at", "path")).alias("p")).first()
+        row = published_versions(spark, table_root).agg(
+            F.max_by(F.struct("path", "inputs"), F.struct("published_at", "path")).alias("latest")).first()["latest"]
     except Exception as exc:  # a table never published has no log folder
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             return None
         raise
-    return row["p"] if row else None
+    return row["path"] if row and inputs in (None, row["inputs"]) else None
 
 
 def write_and_publish(spark: SparkSession, df: DataFrame, table_root: str,
-                      fmt: str = "parquet", **options) -> str:
+                      fmt: str = "parquet", inputs: str | None = None, **options) -> str:
     path = write_version(df, table_root, fmt=fmt, **options)
-    publish(spark, table_root, path)
+    publish(spark, table_root, path, inputs)
     return path
 
 

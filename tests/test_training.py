@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from passcast.modeling import boosting, candidates
 from passcast.operators import metrics
 from passcast.operators.split import stratified_folds, stratified_split
-from passcast.plans import marts, training
+from passcast.plans import marts, scoring, training
 
 
 @pytest.fixture(scope="module")
@@ -191,7 +191,12 @@ def test_changed_tables_are_trained_on_again(spark, data_root, tmp_path, monkeyp
     enrolments = spark.read.parquet(f"{data_root}/sf0.001/student_info.parquet").checkpoint()
     enrolments.write.parquet(f"{tmp_path}/student_info.parquet")
     first = training.latest_run(spark, str(tmp_path)).run_id
-    assert training.latest_run(spark, str(tmp_path)).run_id == first
+    with monkeypatch.context() as m:
+        # The tables are the same, so scoring must not build the feature table again.
+        m.setattr(marts, "feature_table", None)
+        assert training.latest_run(spark, str(tmp_path)).run_id == first
+        assert scoring.run_batch_predict(spark, str(tmp_path)).where("prediction is not null").count() > 0
+        assert scoring.run_score_mart(spark, str(tmp_path)).count() >= enrolments.count()
     enrolments.limit(80).write.mode("overwrite").parquet(f"{tmp_path}/student_info.parquet")
     assert training.latest_run(spark, str(tmp_path)).run_id != first
 
