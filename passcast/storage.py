@@ -78,3 +78,38 @@ def read_current(spark: SparkSession, table_root: str, fmt: str = "parquet",
     if schema is not None:
         reader = reader.schema(schema)
     return reader.load(path)
+
+
+# Tables in buckets: a version is a list of folders, one for each bucket, so a new
+# version writes only the buckets that changed and names the old folders of the others.
+
+_BUCKETS = "bucket int, path string"
+
+
+def bucket_of(key, buckets: int):
+    """The bucket, from 0, in which a key's rows lie."""
+    return F.pmod(F.hash(key), F.lit(buckets)).cast("int")
+
+
+def bucket_paths(spark: SparkSession, table_root: str) -> dict[int, str]:
+    """The folder of each bucket that holds rows; empty for a table never published."""
+    path = current_version(spark, table_root)
+    return {} if path is None else {r.bucket: r.path for r in spark.read.schema(_BUCKETS).json(path).collect()}
+
+
+def read_buckets(spark: SparkSession, table_root: str, schema, buckets: set[int] | None = None) -> DataFrame:
+    """The current rows of a table in buckets, or of some of its buckets only."""
+    paths = [p for b, p in bucket_paths(spark, table_root).items() if buckets is None or b in buckets]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+
+def replace_buckets(spark: SparkSession, rows: DataFrame, table_root: str, buckets: set[int]) -> str:
+    """Publish ``rows``, which have a column ``bucket``, as the whole content of ``buckets``.
+
+    Other buckets keep their folders.  Readers see all old buckets or all new ones.
+    """
+    written = write_version(rows.repartition("bucket"), f"{table_root}/rows", partition_by=["bucket"])
+    held = spark.read.schema("bucket int").parquet(written).distinct().collect()
+    paths = {b: p for b, p in bucket_paths(spark, table_root).items() if b not in buckets}
+    paths |= {r.bucket: f"{written}/bucket={r.bucket}" for r in held}
+    return write_and_publish(spark, spark.createDataFrame(list(paths.items()), _BUCKETS).coalesce(1), table_root, fmt="json")

@@ -129,7 +129,7 @@ def test_export_round_trip(spark, data_root):
     assert multiset(back) == multiset(mart)
 
 
-def test_streaming_refresh_survives_restarts(spark, data_root):
+def test_streaming_refresh_survives_restarts(spark, data_root, monkeypatch):
     base = f"{data_root}/sf0.001"
     clicks = read_table(spark, base, "student_vle")
     static = {n: read_table(spark, base, n) for n in
@@ -144,11 +144,33 @@ def test_streaming_refresh_survives_restarts(spark, data_root):
     expect = intermediate.engagement_rollup(staging.stg_student_vle(clicks))
     got = refresh.current_rollup(spark, f"{ws}/tables")
     assert multiset(got) == multiset(expect)
-    before = storage.current_version(spark, f"{ws}/tables/int_student_vle_agg")
+    before = storage.bucket_paths(spark, f"{ws}/tables/int_student_vle_agg")
     refresh.refresh_on_arrival(spark, f"{land}/part*", static, f"{ws}/tables", f"{ws}/ck")
-    assert storage.current_version(spark, f"{ws}/tables/int_student_vle_agg") == before
-    features = storage.read_current(spark, f"{ws}/tables/student_success_features")
-    assert multiset(features) == multiset(marts.feature_table(spark, base))
+    assert storage.bucket_paths(spark, f"{ws}/tables/int_student_vle_agg") == before
+    assert multiset(refresh.current_features(spark, f"{ws}/tables")) == multiset(marts.feature_table(spark, base))
+
+    # One more click writes one bucket of each table; the batch, replayed after a crash, changes nothing.
+    tables = ("int_student_vle_agg", "student_success_features")
+    old = {t: storage.bucket_paths(spark, f"{ws}/tables/{t}") for t in tables}
+    more = clicks.where("id_student is not null").limit(1).withColumn("id_site", F.lit(-1).cast("long"))
+    more.write.parquet(f"{land}/part-more")
+    publish, crashed = storage.replace_buckets, []
+
+    def crash_once(spark, rows, root, buckets):
+        publish(spark, rows, root, buckets)
+        if not crashed:
+            crashed.append(root)
+            raise RuntimeError("stopped after the rollup was published")
+
+    monkeypatch.setattr(storage, "replace_buckets", crash_once)
+    with pytest.raises(Exception, match="stopped"):
+        refresh.refresh_on_arrival(spark, f"{land}/part*", static, f"{ws}/tables", f"{ws}/ck")
+    refresh.refresh_on_arrival(spark, f"{land}/part*", static, f"{ws}/tables", f"{ws}/ck")
+    for t in tables:
+        new = storage.bucket_paths(spark, f"{ws}/tables/{t}")
+        assert new.keys() == old[t].keys() and sum(new[b] != old[t][b] for b in new) == 1
+    expect = intermediate.engagement_rollup(staging.stg_student_vle(clicks.union(more)))
+    assert multiset(refresh.current_rollup(spark, f"{ws}/tables")) == multiset(expect)
 
 
 def test_live_folder_listing_feeds_the_watcher(spark):
