@@ -16,16 +16,19 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
-def inputs_digest(spark: SparkSession, base_dir: str, names) -> str:
-    """What tells whether stored results still fit the tables: a digest of their files.
+def files_digest(spark: SparkSession, paths: list[str]) -> str:
+    """A digest of the files' names, sizes and modification times.
 
-    It covers names, sizes and modification times, and the library's version.  No
-    file is opened, so it costs a listing whatever the tables hold.
+    No file is opened, so it costs a listing however much the files hold.
     """
-    files = spark.read.format("binaryFile").load([table_path(base_dir, n) for n in names])
-    return "{}-{}-{}".format(__version__, *files.agg(
+    return "{}-{}".format(*spark.read.format("binaryFile").load(paths).agg(
         F.count(F.lit(1)), F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))).first())
 
 
+def inputs_digest(spark: SparkSession, base_dir: str, names) -> str:
+    """What tells whether stored results still fit the tables: a digest of their files, and the library's version."""
+    return f"{__version__}-{files_digest(spark, [table_path(base_dir, n) for n in names])}"
+
+
 def read_tables(spark: SparkSession, base_dir: str, names) -> dict[str, DataFrame]:
     return {n: read_table(spark, base_dir, n) for n in names}

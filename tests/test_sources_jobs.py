@@ -83,6 +83,31 @@ def test_bulk_load_batches_and_failure(spark, data_root):
     assert sorted(r.status for r in log) == ["failed", "success"]
 
 
+def test_bulk_load_goes_on_after_a_failure(spark, tmp_path, monkeypatch):
+    schema = RAW_SCHEMAS["courses"]
+    paths = [f"{tmp_path}/in{i}" for i in range(4)]
+    rows = [(f"M{i}", "2020B", i) for i in range(4)]
+    for row, path in zip(rows, paths, strict=True):
+        spark.createDataFrame([row], schema).write.parquet(path)
+    read, seen = ingest.read_source, []
+
+    def reading(spark, path, *args, **options):
+        seen.append(paths.index(path))
+        if len(seen) == 3:
+            raise OSError("made up: the third batch can't be read")
+        return read(spark, path, *args, **options)
+
+    monkeypatch.setattr(ingest, "read_source", reading)
+    load = lambda: ingest.bulk_load(spark, "courses", paths, f"{tmp_path}/out", fmt="parquet").first()
+    assert load().status == "failed"
+    # The second batch is delivered again before the next run.
+    spark.createDataFrame([("new", "2020B", 9)], schema).write.mode("append").parquet(paths[1])
+    assert (load().row_count, seen) == (5, [0, 1, 2, 1, 2, 3])
+    stored = storage.read_current(spark, f"{tmp_path}/out/raw/courses")
+    assert stored.schema == schema and multiset(stored) == Counter([*rows, ("new", "2020B", 9)])
+    assert (load().row_count, seen[6:]) == (5, [0, 1, 2, 3])
+
+
 def replay(rows):
     """Python replay of the landing-folder watcher, for checking."""
     listings = {}
