@@ -30,7 +30,7 @@ def without_boilerplate(docs: DataFrame, text: str = "text", site: str = "source
     rows = stored(packed(docs).select(F.monotonically_increasing_id().alias("row_id"), "document"), "lines")
     lines = F.split(F.col(f"document.{text}"), "\n")
     placed = rows.select("row_id", F.col(f"document.{site}").alias("site"), F.posexplode(lines).alias("place", "line"))
-    placed = placed.where(F.trim("line") != "").select("row_id", "site", "place", F.xxhash64("line").alias("line"))
+    placed = placed.where(F.col("line").rlike(r"\S")).select("row_id", "site", "place", F.xxhash64("line").alias("line"))
     spread = placed.groupBy("line").agg(F.approx_count_distinct("site", SKETCH_ERROR).alias("about"))
     spread = checkpointed(spread.where(F.col("about") >= sites / TRUSTED))
     near = F.col("about") < sites * TRUSTED

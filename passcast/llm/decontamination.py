@@ -160,7 +160,7 @@ def _spans(text: bytes, first: np.ndarray, length: np.ndarray) -> list[tuple[int
     return [(a, b, chars(words[a][0]), chars(words[b - 1][1])) for a, b, _, _ in merged]
 
 
-def _searcher(phrases):
+def _searcher(phrases, text: str):
     """A function for mapInArrow that adds what these phrases hit to rows (document, text, n_words, spans, items)."""
 
     def hits(texts: list[bytes]) -> tuple[list[int], list[list], list[list]]:
@@ -197,7 +197,7 @@ def _searcher(phrases):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [x.as_py() or b"" for x in batch.column("text").cast(pa.binary())]
+            texts = [x.as_py() or b"" for x in batch.column("document").field(text).cast(pa.binary())]
             counts, spans, items = hits(texts)
             spans = [_merged([*map(lambda s: tuple(s.values()), a or []), *b])
                      for a, b in zip(batch.column("spans").to_pylist(), spans, strict=True)]
@@ -205,8 +205,8 @@ def _searcher(phrases):
             kind = pa.list_(pa.struct([(n, pa.int32()) for n in ("first_word", "end_word", "start", "end")]))
             spans = [[dict(zip(("first_word", "end_word", "start", "end"), s, strict=True)) for s in x] for x in spans]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("document"), batch.column("text"), pa.array(counts, pa.int64()), pa.array(spans, kind),
-                 pa.array(items, pa.list_(pa.string()))], ["document", "text", "n_words", "spans", "items"])
+                [batch.column("document"), pa.array(counts, pa.int64()), pa.array(spans, kind),
+                 pa.array(items, pa.list_(pa.string()))], ["document", "n_words", "spans", "items"])
 
     return run
 
@@ -225,21 +225,21 @@ def benchmark_hits(docs: DataFrame, items: DataFrame, text: str = "text", item_i
     """
     spark = docs.sparkSession
     found = packed(docs).select(
-        "document", F.col(f"document.{text}").alias("text"), F.lit(0).cast("long").alias("n_words"),
+        "document", F.lit(0).cast("long").alias("n_words"),
         F.expr(f"cast(array() as {SPANS})").alias("spans"), F.expr("cast(array() as array<string>)").alias("items"))
     schema = found.schema
     block: list[tuple[str | None, bytes]] = []
     held = 0
 
     def searched(df: DataFrame) -> DataFrame:
-        return df.mapInArrow(_searcher(spark.sparkContext.broadcast(Phrases(block))), schema)
+        return df.mapInArrow(_searcher(spark.sparkContext.broadcast(Phrases(block)), text), schema)
 
     for row in items.select(F.col(item_id).cast("string"), F.col(item_text)).toLocalIterator():
         block.append((row[0], (row[1] or "").encode()))
         held += len(block[-1][1]) // 4
         if held >= BLOCK_WORDS:
             found, block, held = searched(found), [], 0
-    return searched(found).drop("text")
+    return searched(found)
 
 
 def without_spans(text, spans):

@@ -183,12 +183,12 @@ def predicted_languages(docs: DataFrame, model: LanguageModel, text: str = "text
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [sent.value.predict(x.as_py()) for x in batch.column("text")]
+            found = [sent.value.predict(x.as_py()) for x in batch.column("document").field(text)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("document"), pa.array([lang for lang, _ in found], pa.string()),
                  pa.array([score for _, score in found], pa.float64())], ["document", "lang_pred", "score"])
 
-    rows = packed(docs).select("document", F.col(f"document.{text}").alias("text"))
+    rows = packed(docs)
     return rows.mapInArrow(predict, rows.select("document").schema.add("lang_pred", "string").add("score", "double"))
 
 

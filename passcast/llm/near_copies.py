@@ -161,7 +161,8 @@ def _links(rows: DataFrame, clusters: DataFrame, signed: DataFrame) -> DataFrame
     groups is left out and no task holds more than two blocks.
     """
     members = clusters.select(F.col("node").alias("row_id"), F.col("component").alias("cluster"))
-    members = members.join(signed.select("row_id", "n_shingles"), "row_id")
+    # As a stored table its size is known, so the texts stay in place where Spark can broadcast it.
+    members = stored(members.join(signed.select("row_id", "n_shingles"), "row_id"), "candidates")
     sizes = members.groupBy("cluster").agg(
         F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
     sets = rows.join(members.select("row_id"), "row_id").select("row_id", "text").mapInArrow(
@@ -200,6 +201,27 @@ def _links(rows: DataFrame, clusters: DataFrame, signed: DataFrame) -> DataFrame
     return checkpointed(links.union(compared(large.select("row_id", "cluster", "shingles").join(meetings, "row_id"), False)))
 
 
+def _decided(docs: DataFrame, text: str, doc_id: str) -> tuple[DataFrame, DataFrame]:
+    """The stored rows, and for each of them its number of shingles, the id of its group and whether it stays."""
+    rows = stored(packed(docs).select(F.monotonically_increasing_id().alias("row_id"), "document"), "documents")
+    grouped = checkpointed(near_copy_groups(rows.select("row_id", F.col(f"document.{text}").alias("text"))))
+    ids = rows.select("row_id", F.col(f"document.{doc_id}").alias("id"))
+    first = grouped.join(ids, "row_id").groupBy("group").agg(
+        F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "row_id")).alias("first"))
+    return rows, grouped.join(first, "group").select(
+        "row_id", "n_shingles", F.col("first.id").alias("component_id"), (F.col("row_id") == F.col("first.row_id")).alias("kept"))
+
+
+def without_near_copies(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
+    """The documents that ``near_copies`` keeps, with their own columns.
+
+    Only the rows to drop are looked up, so that texts need not move while those are few.
+    """
+    rows, decided = _decided(docs, text, doc_id)
+    dropped = stored(decided.where(~F.col("kept")).select("row_id"), "dropped")
+    return rows.join(dropped, "row_id", "left_anti").select("document.*")
+
+
 def near_copies(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
     """Group documents that chains of near duplicates connect, and choose one of each group.
 
@@ -209,14 +231,8 @@ def near_copies(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") ->
     one stays.  Texts without words are linked with nothing and stay.  An empty
     table gives an empty table.
     """
-    rows = stored(packed(docs).select(F.monotonically_increasing_id().alias("row_id"), "document"), "documents")
-    grouped = checkpointed(near_copy_groups(rows.select("row_id", F.col(f"document.{text}").alias("text"))))
-    ids = rows.select("row_id", F.col(f"document.{doc_id}").alias("id"))
-    first = grouped.join(ids, "row_id").groupBy("group").agg(
-        F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "row_id")).alias("first"))
-    return rows.join(grouped.join(first, "group"), "row_id").select(
-        "document", "n_shingles", F.col("first.id").alias("component_id"),
-        (F.col("row_id") == F.col("first.row_id")).alias("kept"))
+    rows, decided = _decided(docs, text, doc_id)
+    return rows.join(decided, "row_id").select("document", "n_shingles", "component_id", "kept")
 
 
 def near_copy_components(spark: SparkSession, folder: str) -> DataFrame:

@@ -26,7 +26,7 @@ from passcast.llm.tokens import encoder, vocabulary
 SEQUENCE, END = 1024, 2
 
 
-def token_pieces(docs: DataFrame, text: str = "text", path: str | None = None, size: int = SEQUENCE,
+def token_pieces(docs: DataFrame, text: str = "text", folder: str | None = None, size: int = SEQUENCE,
                  end: int = END) -> DataFrame:
     """(document, piece, start, length, tokens) for each piece of each encoded document.
 
@@ -35,10 +35,10 @@ def token_pieces(docs: DataFrame, text: str = "text", path: str | None = None, s
     than a sequence is cut into full sequences; what is over comes first.  A
     missing or empty text is only the end token.
     """
-    ranks = vocabulary(path)
+    files = vocabulary(folder)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(ranks)
+        encode = encoder(files)
         for batch in batches:
             for part in (batch.slice(i, 500) for i in range(0, batch.num_rows, 500)):
                 row, piece, start, length, tokens = [], [], [], [], []

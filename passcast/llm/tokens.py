@@ -4,49 +4,69 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Callable, Iterator
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from passcast.llm.rows import checkpointed, documents
 
 #: The split pattern that belongs to the vocabulary.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: The vocabulary's rank file, in the folder that TOKENIZER_DIR names.
-VOCABULARY = "byte_bpe_50k.tiktoken"
+#: The vocabulary for two libraries, in the folder that TOKENIZER_DIR names.
+RANKS, MODEL = "byte_bpe_50k.tiktoken", "byte_bpe_50k.json"
+
+#: The faster library fails on runs of white space, or of anything else, that are ten times as long as this.
+LONG_RUN = 100_000
 
 #: Added tokens, which stand for themselves wherever a text holds them.
 ADDED = {"<|endoftext|>": 50256}
 
-_loaded: dict[bytes, tiktoken.Encoding] = {}
+_long_run = re.compile(rf"\s{{{LONG_RUN}}}|\S{{{LONG_RUN}}}")
+_loaded: dict[tuple[bytes, bytes], Callable[[str], np.ndarray]] = {}
+
+
+def vocabulary(folder: str | None = None) -> tuple[bytes, bytes]:
+    """The bytes of both vocabulary files, read where the job is planned and sent to its tasks (under 3 MB)."""
+    folder = folder or os.environ["TOKENIZER_DIR"]
+    return tuple(Path(folder, name).read_bytes() for name in (RANKS, MODEL))
+
+
+def _encoder(ranks: bytes, model: bytes) -> Callable[[str], np.ndarray]:
+    table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
+    fast = tiktoken.Encoding("bpe", pat_str=PATTERN, mergeable_ranks=table, special_tokens=ADDED)
+    slow: list[Tokenizer] = []
 
+    def encode(text: str) -> np.ndarray:
+        if len(text) < LONG_RUN or not _long_run.search(text):
+            return np.array(fast.encode(text, allowed_special="all"), np.uint32)
+        if not slow:
+            slow.append(Tokenizer.from_str(model.decode()))
+        return np.array(slow[0].encode(text, add_special_tokens=False).ids, np.uint32)
 
-def vocabulary(path: str | None = None) -> bytes:
-    """The rank file's bytes, read where the job is planned and sent to its tasks (under 1 MB)."""
-    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY), "rb") as file:
-        return file.read()
+    return encode
 
 
-def encoder(ranks: bytes) -> Callable[[str], np.ndarray]:
+def encoder(files: tuple[bytes, bytes]) -> Callable[[str], np.ndarray]:
     """A function from text to token ids.  An added token in a text gives its one id."""
-    if ranks not in _loaded:
-        table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-        _loaded[ranks] = tiktoken.Encoding("bpe", pat_str=PATTERN, mergeable_ranks=table, special_tokens=ADDED)
-    encode = _loaded[ranks].encode
-    return lambda text: np.array(encode(text, allowed_special="all"), np.uint32)
+    if files not in _loaded:
+        _loaded[files] = _encoder(*files)
+    return _loaded[files]
 
 
-def token_lengths(docs: DataFrame, text: str = "text", path: str | None = None) -> DataFrame:
+def token_lengths(docs: DataFrame, text: str = "text", folder: str | None = None) -> DataFrame:
     """One row ``length`` for each document; a missing text has no tokens."""
-    ranks = vocabulary(path)
+    files = vocabulary(folder)
 
     def lengths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(ranks)
+        encode = encoder(files)
         for batch in batches:
             counts = [len(encode(x.as_py() or "")) for x in batch.column("text")]
             yield pa.RecordBatch.from_arrays([pa.array(counts, pa.int64())], ["length"])
@@ -66,8 +86,9 @@ def length_histogram(lengths: DataFrame) -> DataFrame:
     ``total_tokens``, ``truncated_tokens`` (all tokens if every document were
     cut at this length) and ``quantile`` (the share of documents that fit).
     For a limit between two lengths, take the next smaller row and add one
-    token per longer document for each step beyond it.  An empty table gives
-    no rows.
+    token per longer document for each step beyond it.  A limit below the
+    shortest length cuts every document at the limit.  An empty table gives no
+    rows.
     """
     counts = checkpointed(lengths.groupBy("length").agg(F.count(F.lit(1)).alias("documents")))
     counts = counts.withColumn("tokens", F.col("length") * F.col("documents")).withColumn(

@@ -126,7 +126,7 @@ def test_every_paragraph_with_a_changed_word_is_found(spark):
 
 def test_lines_on_many_sites_are_removed(spark):
     lines = {"Accept all cookies": 30, "Ten sites say this": 10, "Nine sites say this": 9}
-    rows = [(i, "\n".join([line for line, sites in lines.items() if i < sites] + ["", f"own {i}", f"own {i}"]), f"site{i}") for i in range(40)]
+    rows = [(i, "\n".join([line for line, sites in lines.items() if i < sites] + ["", "\t", "\r", f"own {i}", f"own {i}"]), f"site{i}") for i in range(40)]
     rows += [(100 + i, "One site says this often", "site1") for i in range(50)] + [(200, None, "a"), (201, "", None)]
     docs = spark.createDataFrame([(*r, 1) for r in rows], "doc_id long, text string, source string, line int")
     found = {r.document.doc_id: r for r in boilerplate.without_boilerplate(docs).collect()}

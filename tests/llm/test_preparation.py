@@ -71,6 +71,14 @@ def test_added_tokens_in_a_text_have_one_id():
     assert [encode(t).tolist() for t in texts] == expected_ids(texts)
 
 
+def test_very_long_runs_of_one_character():
+    # Made-up texts: runs that a backtracking pattern can't hold.
+    texts = [2_000_000 * c + end for c in (" ", "\n", "a", "-") for end in ("", "b")] + ["x y" + 300_000 * "\t" + "<|endoftext|>"]
+    encode = tokens.encoder(tokens.vocabulary())
+    for text in texts:
+        assert encode(text).tolist() == expected_ids([text])[0]
+
+
 def check_packing(rows, found):
     pieces, sequences = defaultdict(list), defaultdict(list)
     for r in found:
