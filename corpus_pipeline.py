@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from passcast.llm.decontamination import benchmark_hits
 from passcast.llm.exact_copies import exact_copies
 from passcast.llm.language import UNKNOWN, model_of, predicted_languages
-from passcast.llm.near_copies import near_copies
+from passcast.llm.near_copies import without_near_copies
 from passcast.llm.packing import packed_documents
 from passcast.llm.rows import documents, stored
 
@@ -34,7 +34,7 @@ def distinct_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def distinct_contents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
-    return near_copies(docs).where("kept").select("document.*")
+    return without_near_copies(docs)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
