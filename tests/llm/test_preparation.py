@@ -175,8 +175,8 @@ def test_documents_without_any_language_label_stay(spark):
 
 def test_shards_are_even_and_keep_linked_rows_together(spark):
     links = [f"g{i // 7}" for i in range(700)] + ["hot"] * 900 + [None] * 1100
-    rows = spark.createDataFrame([(i, link, 1, 2) for i, link in enumerate(links)], "doc_id long, link string, slot int, rank int").drop("slot")
-    found = sharding.balanced_shards(rows, shards=9).collect()
+    rows = spark.createDataFrame([(i, link, 1, 2) for i, link in enumerate(links)], "doc_id long, link string, slot int, shard int")
+    found = sharding.balanced_shards(rows, shards=9).select("document.doc_id", "document.link", "shard", "slot").collect()
     assert sorted(r.doc_id for r in found) == list(range(len(links)))
     shards = defaultdict(list)
     for r in found:
@@ -193,7 +193,7 @@ def test_shards_are_even_and_keep_linked_rows_together(spark):
 
 def test_a_few_linked_rows_in_a_large_table_lie_together(spark):
     rows = spark.range(6000).selectExpr("id doc_id", "if(id < 6, concat('g', id div 2), null) link")
-    found = sharding.balanced_shards(rows.coalesce(1), shards=9).where("link is not null").collect()
+    found = sharding.balanced_shards(rows.coalesce(1), shards=9).select("document.link", "shard").where("link is not null").collect()
     assert len(found) == 6 and len({(r.link, r.shard) for r in found}) == 3
 
 
