@@ -8,6 +8,7 @@ side on the cluster.  Predictions are distributed over all rows.
 
 from __future__ import annotations
 
+import heapq
 import json
 
 import numpy as np
@@ -71,6 +72,49 @@ def _grown(codes: np.ndarray, slope: np.ndarray, curve: np.ndarray, depth: int,
     return np.array(tree), leaf
 
 
+def _grown_by_gain(codes: np.ndarray, slope: np.ndarray, curve: np.ndarray, depth: int, leaves: int) -> tuple[np.ndarray, np.ndarray]:
+    """One tree as ``_grown`` gives it, where the leaf with the highest gain of all is split next.
+
+    So a leaf limit is spent where it helps most, however deep that is.  Of two
+    children only the smaller one is summed up; the other has what is left.
+    """
+    places = np.arange(len(codes))[:, None] * (CUTS + 1)
+
+    def summed(rows: np.ndarray) -> np.ndarray:
+        at = (codes[:, rows] + places).ravel()
+        return np.stack([np.bincount(at, np.tile(v[rows], len(codes)), codes.shape[0] * (CUTS + 1)).reshape(-1, CUTS + 1)
+                         for v in (slope, curve)])
+
+    tree: list[list] = []
+    leaf = np.zeros(len(slope), np.int64)
+    queue: list[tuple] = []
+
+    def add(rows: np.ndarray, sums: np.ndarray, level: int) -> None:
+        node = len(tree)
+        tree.append([0, -1, node, slope[rows].sum() / (curve[rows].sum() + PENALTY)])
+        leaf[rows] = node
+        g, h = sums.cumsum(axis=2)
+        (g, g_all), (h, h_all) = ((s[:, :-1], s[:, -1:]) for s in (g, h))
+        gain = g ** 2 / (h + PENALTY) + (g_all - g) ** 2 / (h_all - h + PENALTY) - g_all ** 2 / (h_all + PENALTY)
+        gain = np.where((h >= LEAST) & (h_all - h >= LEAST), gain, 0)
+        if level < depth and gain.max() > 1e-9:
+            heapq.heappush(queue, (-gain.max(), node, int(gain.argmax()), level, rows, sums))
+
+    everything = np.arange(len(slope))
+    add(everything, summed(everything), 0)
+    while queue and len(tree) < 2 * leaves - 1:
+        _, node, best, level, rows, sums = heapq.heappop(queue)
+        feature, cut = divmod(best, CUTS)
+        above = codes[feature, rows] > cut
+        left, right = rows[~above], rows[above]
+        tree[node][:3] = [feature, cut, len(tree)]
+        part = summed(min(left, right, key=len))
+        sides = (part, sums - part) if len(left) <= len(right) else (sums - part, part)
+        add(left, sides[0], level + 1)
+        add(right, sides[1], level + 1)
+    return np.array(tree), leaf
+
+
 def fit_trees(x: np.ndarray, y: np.ndarray, rounds: int, rate: float, depth: int, leaves: int) -> dict[str, list]:
     """Boosted trees under the logistic loss; the order of the rows has no effect."""
     order = np.lexsort([*x.T, y])
@@ -80,10 +124,12 @@ def fit_trees(x: np.ndarray, y: np.ndarray, rounds: int, rate: float, depth: int
     codes = np.stack([np.searchsorted(c, column) for c, column in zip(cuts, x.T, strict=True)])
     share = np.clip(y.mean(), 1e-6, 1 - 1e-6)
     bias = float(np.log(share / (1 - share)))
+    # Without a leaf limit both ways give the same tree, and whole levels are faster.
+    grow = _grown_by_gain if leaves < 1 << depth else _grown
     score, trees, roots, size = np.full(len(y), bias), [], [], 0
     for _ in range(rounds):
         p = 1 / (1 + np.exp(-score))
-        tree, leaf = _grown(codes, y - p, p * (1 - p), depth, leaves)
+        tree, leaf = grow(codes, y - p, p * (1 - p), depth, leaves)
         tree[:, 3] *= rate
         score += tree[leaf, 3]
         tree[:, 2] += size

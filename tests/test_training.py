@@ -161,6 +161,17 @@ def test_boosted_trees_keep_their_limits_and_learn(depth, leaves):
     assert right > 0.9 > max(new_y.mean(), 1 - new_y.mean())
 
 
+def test_the_leaf_with_the_highest_gain_is_split_next():
+    # Worked by hand: 0 and 1 part from the rest first, then 45, then 20 from 30.  Between 0 and 1 there is least to gain.
+    codes = np.repeat(np.arange(5), 10)[None]
+    slope = np.repeat([0.0, 1, 20, 30, 45], 10) - 19.2
+    tree, leaf = boosting._grown_by_gain(codes, slope, np.ones(50), 10, 4)
+    assert [tuple(node) for node in tree[:, 1:3].astype(int)] == [(1, 1), (-1, 1), (3, 3), (2, 5), (-1, 4), (-1, 5), (-1, 6)]
+    assert leaf[::10].tolist() == [1, 1, 5, 6, 4]
+    by_gain, by_level = (grow(codes, slope, np.ones(50), 3, 8) for grow in (boosting._grown_by_gain, boosting._grown))
+    assert len(by_gain[0]) == len(by_level[0]) and np.allclose(by_gain[0][by_gain[1], 3], by_level[0][by_level[1], 3])
+
+
 def test_boosted_trees_do_not_depend_on_row_order():
     x, y = _made_up_rows(500)
     order = np.random.default_rng(1).permutation(len(y))
