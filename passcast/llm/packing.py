@@ -1,12 +1,10 @@
 """Packing documents into token sequences of fixed length by best fit.
 
-Documents are sorted by length over the cluster and numbered; gaps are sorted
-too.  A superstep takes the longest documents that are left, matches each with
-its successor among the gaps (the smallest that holds it), settles conflicts
-by rank, and updates the gaps.  Documents of one length are alike, and so are
-sequences with one gap, so a superstep matches ranges of ranks instead of
-single rows: its work depends on the sequence length, never on the number of
-documents.
+Pieces of one length are alike, and so are sequences with one gap.  Spark counts
+and numbers the pieces of each length; the driver matches lengths with gaps,
+longest pieces first, each with the smallest gap that holds it; and the tasks
+look up where each piece goes.  The driver's work depends on the sequence
+length, never on the number of documents.
 """
 
 from __future__ import annotations
