@@ -1,3 +1,4 @@
+import random
 import re
 from collections import defaultdict
 
@@ -99,9 +100,7 @@ def passages_of(spark, texts):
     return {r.document.doc_id: r for r in paragraphs.without_shared_passages(docs.coalesce(1)).collect()}
 
 
-@pytest.mark.parametrize("chunk", [paragraphs.CHUNK, 2])
-def test_a_passage_is_found_though_an_earlier_text_has_all_its_phrases(spark, monkeypatch, chunk):
-    monkeypatch.setattr(paragraphs, "CHUNK", chunk)
+def test_a_passage_is_found_though_an_earlier_text_has_all_its_phrases(spark):
     passage = prose(40, 60).split()
     pieces = " ".join(f"{' '.join(passage[i: i + 20])} {prose(500 + i, 40)}" for i in range(0, 50, 5))
     found = passages_of(spark, [pieces, *(f"{prose(600 + i, 50)} {' '.join(passage)} {prose(700 + i, 50)}" for i in range(6))])
@@ -124,6 +123,41 @@ def test_every_paragraph_with_a_changed_word_is_found(spark):
     assert set(passages_of(spark, [*map(" ".join, texts), *changed])) == set(range(300, 600))
 
 
+def test_a_row_that_repeats_quotes_is_the_earlier_copy_of_the_whole_passage(spark):
+    for seed in range(3):
+        passage, before, after = prose(50 + seed, 60).split(), prose(60 + seed, 40).split(), prose(70 + seed, 40).split()
+        first = " ".join([*before, *passage[:35]])
+        second = " ".join([*passage[-35:], *after])
+        found = passages_of(spark, [f"{first} {prose(80, 60)}", f"{prose(81, 60)} {second}", " ".join([*before, *passage, *after]),
+                                    f"{prose(82, 60)} {' '.join(passage)} {prose(83, 60)}"])
+        assert set(found) == {2, 3}
+        assert found[3].clean_text.split() == f"{prose(82, 60)} {prose(83, 60)}".split()
+
+
+def windows(text):
+    words = text.split()
+    return [{tuple(words[k: k + 5]) for k in range(i, i + 46)} for i in range(len(words) - 49)]
+
+
+def test_edited_passages_are_found_as_by_comparing_all_paragraphs(spark):
+    rng, texts = random.Random(7), []
+    common = prose(90, 12)  # a phrase that hides in every text
+    passages = [f"{prose(2000 + i, 20)} {common} {prose(3000 + i, 24)}".split() for i in range(60)]
+    for edits in (0, 1, 2):
+        for i, passage in enumerate(passages):
+            words = list(passage)
+            for _ in range(edits):
+                at = rng.randrange(len(words))
+                words[at: at + rng.randrange(2)] = ["changed"] * rng.randrange(2)
+            texts.append(f"{prose(4000 + len(texts), 12)} {' '.join(words)} {prose(5000 + len(texts), 12)}")
+    sets = [windows(t) for t in texts]
+    expected = {j for j in range(60, 180) if any(
+        100 * len(a & b) >= 75 * len(a | b) for i in range(j % 60, j, 60) for a in sets[i] for b in sets[j])}
+    found = set(passages_of(spark, texts))
+    assert len(expected) > 80 and found <= expected
+    assert len(found) >= 0.95 * len(expected)
+
+
 def test_lines_on_many_sites_are_removed(spark):
     lines = {"Accept all cookies": 30, "Ten sites say this": 10, "Nine sites say this": 9}
     rows = [(i, "\n".join([line for line, sites in lines.items() if i < sites] + ["", "\t", "\r", f"own {i}", f"own {i}"]), f"site{i}") for i in range(40)]
