@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from passcast.functions import late_flag, pass_label, round_half_even, sentinel_to_null
@@ -38,9 +38,9 @@ def submissions_enriched(submissions: DataFrame, assessments: DataFrame) -> Data
         late_flag(F.col("s.date_submitted"), F.col("a.date")).alias("is_late"))
 
 
-def scored_submissions(df: DataFrame) -> DataFrame:
-    """Submissions that carry a score."""
-    return df.where(F.col("score").isNotNull())
+def of_scored_submissions(value: Column) -> Column:
+    """The value where the submission carries a score, so that an aggregate skips the others."""
+    return F.when(F.col("score").isNotNull(), value)
 
 
 def report_rollup(enriched: DataFrame) -> DataFrame:
@@ -48,9 +48,8 @@ def report_rollup(enriched: DataFrame) -> DataFrame:
     keyed = enriched.where(F.col("code_module").isNotNull()
                            & F.col("code_presentation").isNotNull()
                            & F.col("id_student").isNotNull())
-    scored = F.col("score").isNotNull()
-    num = F.sum(F.when(scored, F.col("score") * F.col("weight")))
-    den = F.sum(F.when(scored, F.col("weight")))
+    num = F.sum(of_scored_submissions(F.col("score") * F.col("weight")))
+    den = F.sum(of_scored_submissions(F.col("weight")))
     return keyed.groupBy(*ENROLMENT_KEY).agg(
         F.count("score").alias("n_assessments_submitted"),
         F.avg("score").alias("avg_score"),
