@@ -5,7 +5,7 @@ from collections import defaultdict
 import pytest
 
 from passcast.llm import boilerplate, exact_copies, near_copies, paragraphs
-from tests.llm.helpers import SCHEMA, components, digest, odd_rows, prose, shingles
+from tests.llm.helpers import SCHEMA, components, digest, folded, odd_rows, prose, shingles
 
 
 def plain_exact(rows):
@@ -158,6 +158,22 @@ def test_edited_passages_are_found_as_by_comparing_all_paragraphs(spark):
     assert len(found) >= 0.95 * len(expected)
 
 
+def test_every_paragraph_that_repeats_word_for_word_is_cut(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").select("doc_id", "text").coalesce(1)
+    seen, copied = {}, defaultdict(set)
+    for n, (doc_id, text) in enumerate(docs.collect()):
+        words = re.findall(r"[^\x20\x09-\x0D]+", folded(text))
+        for i in range(len(words) - 49):
+            if seen.setdefault(tuple(words[i: i + 50]), n) < n:
+                copied[doc_id].update(range(i, i + 50))
+    cut = defaultdict(set)
+    for r in paragraphs.without_shared_passages(docs).collect():
+        for p in r.passages:
+            cut[r.document.doc_id].update(range(p.first_word, p.end_word))
+    assert len(copied) > 50
+    assert {i: words - cut[i] for i, words in copied.items() if words - cut[i]} == {}
+
+
 def test_lines_on_many_sites_are_removed(spark):
     lines = {"Accept all cookies": 30, "Ten sites say this": 10, "Nine sites say this": 9}
     rows = [(i, "\n".join([line for line, sites in lines.items() if i < sites] + ["", "\t", "\r", f"own {i}", f"own {i}"]), f"site{i}") for i in range(40)]
