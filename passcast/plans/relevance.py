@@ -9,12 +9,13 @@ their absolute values and averaged into one ranking.
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from passcast import storage
+from passcast.modeling.forests import Forest
 from passcast.operators import stats
 from passcast.operators.mutual_info import mutual_information
 from passcast.plans import audits, marts, report
@@ -84,9 +85,7 @@ def forest_importance(imputed: DataFrame, trees: int = 300, depth: int = 6,
     """Mean decrease in Gini impurity per feature, normalised to sum to 1."""
     rows = imputed.select(*NUMERIC_FEATURES, "label_pass").checkpoint()
     data = _assembled(sized(rows, rows.count()).checkpoint()).select("features", "label")
-    model = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=seed,
-                                   featureSubsetStrategy="sqrt").fit(data)
-    imp = model.featureImportances.toArray().tolist()
+    imp = Forest(trees, depth, seed).fit(data).importances
     spark = imputed.sparkSession
     return spark.createDataFrame([(f, float(v)) for f, v in zip(NUMERIC_FEATURES, imp)],
                                  "feature string, importance double")
