@@ -142,6 +142,35 @@ def test_search_draws_are_seeded_and_in_range():
             assert 20 <= p["num_leaves"] <= 150 and 0.001 <= p["learning_rate"] <= 0.3
 
 
+def test_a_search_reads_its_rows_from_a_cache_and_frees_it(spark, monkeypatch):
+    rows = spark.range(12).select(F.col("id").cast("string").alias(training.ID), (F.col("id") % 3 + 1).cast("int").alias("fold"))
+    cached = []
+
+    def fit(folded, sizes, family, params, fold):
+        cached.append(folded.storageLevel.useMemory)
+        return fold, 8, sizes[fold], 0.25 * fold
+
+    monkeypatch.setattr(training, "_fold_fit", fit)
+    found = training.model_search(rows, n_trials=4)
+    assert cached == [True] * 12 and [r[3] for r in found] == [0.5] * 4
+    assert not rows.storageLevel.useMemory
+
+
+def test_tree_probabilities_match_a_walk_row_by_row():
+    x, y = _made_up_rows()
+    trees = boosting.fit_trees(x, y, 5, 0.3, 19, 20)
+
+    def walked(row):
+        score = trees["bias"]
+        for node in trees["roots"]:
+            while trees["left"][node] != node:
+                node = trees["left"][node] + int(row[trees["feature"][node]] > trees["cut"][node])
+            score += trees["value"][node]
+        return 1 / (1 + math.exp(-score))
+
+    assert np.allclose(boosting.tree_probability(trees, x), [walked(row) for row in x])
+
+
 def _made_up_rows(n=3000):
     # Made-up features; the label follows the first two with some noise.
     rng = np.random.default_rng(3)
